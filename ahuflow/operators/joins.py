@@ -1,0 +1,26 @@
+"""Size-checked broadcast joins.
+
+A side is broadcast only when its row count has been measured below a bound; beyond
+the bound the same join runs as a shuffle join.  Callers pass small, already reduced
+tables (ranges, statistics per group, offsets per bucket), so the count is cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only if it has at most ``max_rows`` rows.
+
+    ``small`` is persisted before it is counted so that the count and the join share one
+    computation of it.
+    """
+    small = small.persist()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
