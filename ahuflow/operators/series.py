@@ -116,17 +116,51 @@ def series_ordinal(df: DataFrame, keys, order, buckets: dict, lead_col: str | No
     if not carried:
         return ranked.drop(*helper)
 
-    interior = ranked.where(F.col("_rn") + lead_rows <= F.col("_bucket_n"))
-    interior = interior.withColumns({names[c]: F.col(f"_in{names[c]}") for c in carried})
-    edge = ranked.where(F.col("_rn") + lead_rows > F.col("_bucket_n"))
-    heads = (ranked.where(F.col("_rn") <= lead_rows)
-             .select(*keys, F.col("_ordinal").alias("_target"), *[F.col(c).alias(names[c]) for c in carried]))
+    if lead_rows >= 0:
+        # A lead that leaves its bucket lands among the first lead_rows rows of a later one.
+        inside = F.col("_rn") + lead_rows <= F.col("_bucket_n")
+        near = F.col("_rn") <= lead_rows
+    else:
+        # A lag that leaves its bucket lands among the last -lead_rows rows of an earlier one.
+        inside = F.col("_rn") + lead_rows >= 1
+        near = F.col("_rn") > F.col("_bucket_n") + lead_rows
+    interior = ranked.where(inside).withColumns({names[c]: F.col(f"_in{names[c]}") for c in carried})
+    edge = ranked.where(~inside)
+    looked_up = (ranked.where(near)
+                 .select(*keys, F.col("_ordinal").alias("_target"), *[F.col(c).alias(names[c]) for c in carried]))
     edge = (edge.withColumn("_target", F.col("_ordinal") + lead_rows)
-                .join(heads, [*keys, "_target"], "left").drop("_target"))
+                .join(looked_up, [*keys, "_target"], "left").drop("_target"))
     out = interior.unionByName(edge)
     return out.drop(*helper, *[f"_in{names[c]}" for c in carried])
 
 
+def carry_forward(df: DataFrame, keys, order, buckets: dict, marker: Column, value: Column,
+                  out: str = "_carried") -> DataFrame:
+    """For each row, ``value`` at the latest row at or before it (by ``order``) where ``marker`` holds.
+
+    The result is a struct ``out`` with field ``v``; it is NULL when no marked row precedes,
+    and ``out.v`` is NULL when the marked row's value is NULL.  Within a bucket a running
+    ``last(ignorenulls)`` finds the mark; a small table of each bucket's last mark carries
+    it across buckets, so no window spans a whole series.
+    """
+    keys = list(keys)
+    bnames = list(buckets)
+    part = [*keys, *bnames]
+    w = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    mark = F.when(marker, F.struct(value.alias("v")))
+    staged = df.withColumns(buckets).withColumn("_mark", mark).withColumn(
+        "_in_bucket", F.last("_mark", ignorenulls=True).over(w))
+    last_marks = (staged.groupBy(*part).agg(F.max_by("_in_bucket", F.struct(*_cols(order)))
+                                            .alias("_bucket_last")))
+    wk = Window.partitionBy(*keys).orderBy(*bnames) if keys else Window.orderBy(*bnames)
+    carried_in = last_marks.withColumn(
+        "_from_before", F.last("_bucket_last", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_bucket_last")
+    joined = staged.join(carried_in, part)
+    return joined.withColumn(out, F.coalesce("_in_bucket", "_from_before")).drop(
+        *bnames, "_mark", "_in_bucket", "_from_before")
+
+
 def lead_target(df: DataFrame, keys, order, ts: str, col: str, rows: int = 10,
                 label: str = "label", label_ts: str = "label_ts") -> DataFrame:
     """Attach ``col`` of the row ``rows`` places later in each series as ``label``.

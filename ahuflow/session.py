@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,9 +30,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of one job."""
+    """A unique, not yet existing path below the checkpoint root for one run of one job.
+
+    Writers create it; nothing else ever writes there, so a job never overwrites or
+    removes output it did not make.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/ahuflow/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/ahuflow/{name}/{uuid.uuid4().hex}"
