@@ -20,8 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ahuflow.session import ship_by_value
+
 from ahuflow.functions.columns import nan_to_null
 
+ship_by_value(__name__)
+
 MAX_LAYER_ROWS = 10_000
 MAX_WEIGHTS = 20_000_000
 

@@ -37,3 +37,20 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/ahuflow/{name}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions into task closures by value.
+
+    Functions that run inside tasks then need no copy of this package on the executors'
+    Python path.  Deployments that ship the package (``--py-files``) are unaffected.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
