@@ -2,9 +2,11 @@
 
 from ahuflow.functions.columns import (
     epoch_ntz,
+    micros_between,
     minmax_scale,
     minmax_unscale,
     nan_to_null,
+    ntz_micros,
     rescale_channel,
     response_delta,
     round_minute,

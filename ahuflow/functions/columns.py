@@ -29,6 +29,25 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, as BIGINT.
+
+    Built from calendar fields, which Spark reads from a zone-less value without any
+    time zone; ``timestampdiff`` would convert through the session zone first and shift
+    values that fall in a daylight-saving gap.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    second = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return (days * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(MINUTE_MICROS) + second)
+
+
+def micros_between(start, end) -> Column:
+    """``end - start`` in microseconds for zone-less timestamps."""
+    return ntz_micros(end) - ntz_micros(start)
+
+
 def round_minute(ts) -> Column:
     """Round a zone-less timestamp to the nearest minute.
 
@@ -36,7 +55,7 @@ def round_minute(ts) -> Column:
     rounding, as pandas does), so 00:00:30 becomes 00:00 and 00:01:30 becomes 00:02.
     Works in whole microseconds; no floating point is involved.
     """
-    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts))
+    micros = ntz_micros(ts)
     rem = F.pmod(micros, F.lit(MINUTE_MICROS))
     whole = (micros - rem).cast("long") / F.lit(MINUTE_MICROS)
     whole = whole.cast("long")

@@ -174,7 +174,7 @@ def lead_target(df: DataFrame, keys, order, ts: str, col: str, rows: int = 10,
                .drop("_ordinal", "_n"))
 
 
-def test_count(n: Column, test_size) -> Column:
+def holdout_count(n: Column, test_size) -> Column:
     """``ceil(test_size * n)`` in exact integer arithmetic (``test_size`` read as a decimal)."""
     frac = Fraction(str(test_size))
     p, q = frac.numerator, frac.denominator
@@ -184,7 +184,7 @@ def test_count(n: Column, test_size) -> Column:
 
 def split_label(ordinal: Column, n: Column, test_size) -> Column:
     """'test' for the last ``ceil(test_size * n)`` ordinals of a series of ``n``, else 'train'."""
-    return F.when(ordinal > n - test_count(n, test_size), F.lit("test")).otherwise(F.lit("train"))
+    return F.when(ordinal > n - holdout_count(n, test_size), F.lit("test")).otherwise(F.lit("train"))
 
 
 def ordered_split(df: DataFrame, keys, order, buckets: dict, test_size=0.2, split: str = "split") -> DataFrame:

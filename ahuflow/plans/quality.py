@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ahuflow.functions.columns import nan_to_null, round_minute
+from ahuflow.functions.columns import micros_between, nan_to_null, round_minute
 from ahuflow.operators.joins import join_small
 from ahuflow.operators.series import day_bucket, series_ordinal
 from ahuflow.plans.prepare import aligned_field, labelled_field
@@ -25,7 +25,7 @@ MAX_SHEETS = 1_000
 
 def _whole_seconds(start, end) -> F.Column:
     """Floor of ``end - start`` in seconds, exact in integer microseconds."""
-    us = F.timestamp_diff("MICROSECOND", start, end)
+    us = micros_between(start, end)
     return ((us - F.pmod(us, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
@@ -75,7 +75,7 @@ def sensor_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run of missing minutes between two logged minutes of an asset."""
     minutes = sensor_minutes_distinct(spark, base_dir)
     nxt = series_ordinal(minutes, ["asset_id"], ["minute"], day_bucket("minute"), lead_col="minute", lead_rows=1)
-    gap = F.timestamp_diff("MINUTE", F.col("minute"), F.col("_lead"))
+    gap = (micros_between(F.col("minute"), F.col("_lead")) / F.lit(60_000_000)).cast("long")
     return (nxt.where(F.col("_lead").isNotNull() & (gap > 1))
             .select("asset_id",
                     F.timestamp_add("MINUTE", F.lit(1), F.col("minute")).alias("gap_start"),
@@ -199,7 +199,7 @@ def deficient_overlap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_lag_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per asset: labelled rows, rows whose label is not exactly ten minutes ahead, and the largest lag."""
     t = full_prepared(spark, base_dir).select("asset_id", "ts", "label_ts")
-    lag = F.timestamp_diff("MINUTE", F.col("ts"), F.col("label_ts"))
+    lag = F.floor(micros_between(F.col("ts"), F.col("label_ts")) / F.lit(60_000_000))
     exact = F.timestamp_add("MINUTE", F.lit(10), F.col("ts")) == F.col("label_ts")
     return t.groupBy("asset_id").agg(F.count(F.lit(1)).alias("labelled"),
                                      F.count(F.when(~exact, 1)).alias("off_lag"),

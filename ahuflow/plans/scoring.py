@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ahuflow.functions.columns import minmax_scale, minmax_unscale, nan_to_null, round_minute
 from ahuflow.operators.metrics import cv_rmse, n_pairs, nmbe, regression_errors
 from ahuflow.operators.network import load_networks, predict_columns, stack_predictions
-from ahuflow.operators.series import test_count
+from ahuflow.operators.series import holdout_count
 from ahuflow.plans.prepare import FEATURES, FIELD_TEST_SIZE, SCALED, FieldRanges, prepare_field
 from ahuflow.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def _trace_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     The position is arithmetic on the series ordinal, so no window runs here.
     """
     test = full_test_rows(spark, base_dir, keep_helpers=True)
-    first_test = F.col("_n") - test_count(F.col("_n"), FIELD_TEST_SIZE)
+    first_test = F.col("_n") - holdout_count(F.col("_n"), FIELD_TEST_SIZE)
     pos = (F.col("_pos") - first_test).cast("int")
     return test.withColumn("position", pos).where(F.col("position") <= TRACE_ROWS)
 

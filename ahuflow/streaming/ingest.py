@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ahuflow.functions.columns import epoch_ntz, nan_to_null, round_minute
+from ahuflow.functions.columns import nan_to_null, ntz_micros, round_minute
 from ahuflow.operators.joins import join_small
 from ahuflow.sources.tables import SENSOR_LOG
 from ahuflow.streaming.common import read_batches, write_batch
@@ -46,7 +46,7 @@ def late_flags(batch: DataFrame, seen_before, delay_hours: float) -> DataFrame:
 
     ``seen_before`` is the largest logger time of all earlier batches (or None).
     """
-    arr = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("ingested_at"))
+    arr = ntz_micros(F.col("ingested_at"))
     rows = (batch.withColumn("minute", round_minute("ts")).withColumn("_arr", arr)
             .withColumn("_hour", F.floor(F.col("_arr") / F.lit(HOUR_MICROS))))
     within = Window.partitionBy("_hour").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
