@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ahuflow.functions.columns import nan_to_null
+from ahuflow.session import checkpoint_root
 
 
 def _cols(xs):
@@ -76,7 +77,7 @@ def step_bucket(run: str, step: str, size: int = 100_000) -> dict:
 
 
 def series_ordinal(df: DataFrame, keys, order, buckets: dict, lead_col: str | None = None,
-                   lead_rows: int = 0, lead_cols=()) -> DataFrame:
+                   lead_rows: int = 0, lead_cols=(), materialize: bool = False) -> DataFrame:
     """Add ``_ordinal`` (1-based position in its series by ``order``) and ``_n`` (series length).
 
     ``buckets`` maps names to expressions that never decrease along ``order`` (for
@@ -86,6 +87,11 @@ def series_ordinal(df: DataFrame, keys, order, buckets: dict, lead_col: str | No
     lead that crosses a bucket boundary always lands among the first ``lead_rows`` rows
     of a later bucket, so those rows (at most ``lead_rows`` per bucket) are looked up
     with a small join instead of widening any window.
+
+    The windowed rows feed several branches (bucket sizes, interior rows, bucket edges).
+    With ``materialize`` they are checkpointed once to the session's checkpoint folder,
+    so an expensive input is computed once and the plan's lineage is cut there; without
+    it each branch re-reads the input, which is cheaper when the input is a plain scan.
     """
     keys = list(keys)
     bnames = list(buckets)
@@ -99,6 +105,9 @@ def series_ordinal(df: DataFrame, keys, order, buckets: dict, lead_col: str | No
     names = {c: ("_lead" if c == lead_col else f"_lead_{c}") for c in carried}
     if carried:
         staged = staged.withColumns({f"_in{names[c]}": F.lead(c, lead_rows).over(w) for c in carried})
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        staged = staged.checkpoint(eager=True)
 
     counts = staged.where("_rn = 1").select(*part, "_bucket_n")
     wk = Window.partitionBy(*keys).orderBy(*bnames) if keys else Window.orderBy(*bnames)

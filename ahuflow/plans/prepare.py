@@ -102,7 +102,7 @@ def labelled_field(aligned: DataFrame, lead_rows: int = LEAD_ROWS, test_size=FIE
     count; traces use them to pick the head of the test tail without another window.
     """
     ranked = series_ordinal(aligned, ["asset_id"], ["ts"], day_bucket("ts"),
-                            lead_col="sat", lead_rows=lead_rows, lead_cols=["ts"])
+                            lead_col="sat", lead_rows=lead_rows, lead_cols=["ts"], materialize=True)
     n_lab = F.greatest(F.col("_n") - F.lit(lead_rows), F.lit(0))
     out = (ranked.where(F.col("_lead").isNotNull())
            .withColumnRenamed("_lead", "label").withColumnRenamed("_lead_ts", "label_ts")
