@@ -23,7 +23,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ahuflow jobs")
         root = tempfile.mkdtemp(prefix="ahuflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some deployments refuse runtime changes of core settings; the context's
+            # checkpoint folder below still records the choice for later calls.
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -1,7 +1,6 @@
 import math
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import duckdb
@@ -11,6 +10,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from ahuflow.session import checkpoint_root  # noqa: E402
+
 TABLES = ["sensor_log", "control_log", "run_rows", "run_states", "assets", "action_space", "model_layers",
           "scaler_ranges"]
 
@@ -30,8 +31,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ahuflow-test-checkpoints-"))
+    checkpoint_root(session)
     yield session
 
 
