@@ -1,6 +1,8 @@
 """Plan shape: pushdown and pruning reach the scan, no row-at-a-time Python, bounded windows."""
 
 from ahuflow.plans import basics, quality, scoring
+from ahuflow.plans.prepare import aligned_field
+from ahuflow.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -8,7 +10,10 @@ def plan(df) -> str:
 
 
 def test_prepared_scan_is_pruned_and_filtered(spark, sf001):
-    text = plan(scoring.full_prepared(spark, sf001))
+    # The prepared table is checkpointed after its series windows, so the scan shows in
+    # the plan of the aligned rows that feed them.
+    aligned = aligned_field(read_table(spark, sf001, "sensor_log"), read_table(spark, sf001, "control_log"), "origin")
+    text = plan(aligned)
     sensor_scans = [line for line in text.splitlines() if "sensor_log" in line and "FileScan" in line]
     assert sensor_scans
     for line in sensor_scans:
