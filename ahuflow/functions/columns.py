@@ -53,15 +53,16 @@ def round_minute(ts) -> Column:
 
     Exact half-minutes go to the even number of minutes since 1970-01-01 00:00 (banker's
     rounding, as pandas does), so 00:00:30 becomes 00:00 and 00:01:30 becomes 00:02.
-    Works in whole microseconds; no floating point is involved.
+    Minutes since 1970 have the parity of the minute-of-hour field (an hour and a day
+    are even numbers of minutes), so no epoch arithmetic is needed: the timestamp moves
+    by whole microseconds to its floor or its ceiling minute.  The expression stays
+    small enough for whole-stage code generation.
     """
-    micros = ntz_micros(ts)
-    rem = F.pmod(micros, F.lit(MINUTE_MICROS))
-    whole = (micros - rem).cast("long") / F.lit(MINUTE_MICROS)
-    whole = whole.cast("long")
-    up = (rem > HALF_MINUTE_MICROS) | ((rem == HALF_MINUTE_MICROS) & (F.pmod(whole, F.lit(2)) == 1))
-    minutes = whole + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    return F.timestamp_add("MICROSECOND", minutes * F.lit(MINUTE_MICROS), epoch_ntz())
+    t = _col(ts)
+    second = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    up = (second > HALF_MINUTE_MICROS) | ((second == HALF_MINUTE_MICROS) & (F.pmod(F.minute(t), F.lit(2)) == 1))
+    shift = F.when(up, F.lit(MINUTE_MICROS) - second).otherwise(-second)
+    return F.timestamp_add("MICROSECOND", shift, t)
 
 
 def step_calendar(seconds, step_seconds: int = 600, steps_per_day: int | None = None):

@@ -66,15 +66,16 @@ def sensor_minutes(sensors: DataFrame, first_day: str = STUDY_FIRST_DAY, last_da
                    extra=()) -> DataFrame:
     """One reading per (asset, minute) inside the window, channels with NaN as NULL.
 
-    The raw ``ts`` filter (bounds widened by half a minute) is what reaches the Parquet
-    scan; the exact filter runs on the rounded minute.
+    The window applies to the rounded minute, but it is stated on the raw ``ts`` so that
+    it reaches the Parquet scan exactly: midnights are even minutes, so a reading rounds
+    into ``[first_day, last_day + 1 day)`` exactly when ``ts`` lies in that range moved
+    half a minute earlier (a reading half a minute before a midnight rounds up to it).
     """
     lo = F.to_timestamp_ntz(F.lit(f"{first_day} 00:00:00")) - F.expr("INTERVAL 30 SECONDS")
-    hi = F.to_timestamp_ntz(F.lit(f"{last_day} 00:00:00")) + F.expr("INTERVAL 1 DAY 30 SECONDS")
+    hi = F.to_timestamp_ntz(F.lit(f"{last_day} 00:00:00")) + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 30 SECONDS")
     s = (sensors.select("reading_id", "asset_id", "ts", "oat", "oah", "sat", *extra)
-         .where((F.col("ts") >= lo) & (F.col("ts") <= hi)))
+         .where((F.col("ts") >= lo) & (F.col("ts") < hi)))
     s = clean_channels(s, ["oat", "oah", "sat"]).withColumn("minute", round_minute("ts"))
-    s = slice_dates(s, "minute", first_day, last_day)
     return dedupe_minutes(s, ["asset_id"], "minute", ["ts", "reading_id"])
 
 
