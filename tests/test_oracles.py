@@ -2,7 +2,7 @@
 
 import pytest
 
-from ahuflow.plans import basics, profiles, quality, scoring, sql
+from ahuflow.plans import basics, ingest, profiles, quality, scoring, sql
 from tests.conftest import assert_same_rows, duck, table_dirs
 
 CASES = [
@@ -18,11 +18,41 @@ CASES = [
     ("lead_target", basics.lead_target_table, ["reading_id"], None),
     ("ordered_split", basics.ordered_split_table, ["reading_id"], None),
     ("hold_actions", basics.hold_actions_table, ["state_id"], None),
+    ("round_time", basics.round_time, ["reading_id"], None),
+    ("step_calendar", basics.step_calendar_table, ["state_id"], None),
+    ("sum_channels", basics.sum_channels_table, ["row_id"], None),
+    ("rescale_channel", basics.rescale_channel_table, ["row_id"], None),
+    ("response_delta", basics.response_delta_table, ["reading_id"], None),
+    ("snap_level", basics.snap_level_table, ["control_id"], None),
+    ("select_channels", basics.select_channels_table, ["asset_id", "ts", "oat", "oah", "sat_10min"], None),
+    ("slice_dates", basics.slice_dates_table, ["control_id"], None),
+    ("drop_incomplete", basics.drop_incomplete_table, ["reading_id"], None),
+    ("deficient_control_set", basics.derive_deficient_set, ["control_id"], None),
+    ("union_runs", basics.union_runs, ["origin", "run_id", "step", "oat", "sat"], None),
+    ("run_channel_ranges", basics.minmax_fit_runs, ["run_id", "column_name"], None),
+    ("scaled_source_inputs", basics.minmax_transform_runs, ["row_id"], None),
+    ("unscaled_label", basics.minmax_inverse_runs, ["row_id"], None),
+    ("field_ranges", basics.fit_field_ranges_table, ["asset_id", "column_name"], None),
+    ("aligned_minutes", basics.align_on_time_table, ["asset_id", "ts", "control_id", "reading_id"], None),
+    ("unpacked_run_states", basics.unpack_run_states, ["run_id", "step"], None),
+    ("control_match_rate", quality.control_match_rate, ["asset_id", "sheet"], None),
+    ("source_action_mix", quality.source_action_mix, ["run_id", "action_id"], None),
+    ("scaled_range_check", quality.scaled_range_check, ["column_name"], None),
+    ("split_cut_times", quality.split_cut_times, ["asset_id", "sheet"], None),
+    ("deficient_overlap_audit", quality.deficient_overlap_audit, ["asset_id"], None),
+    ("label_lag_audit", quality.label_lag_audit, ["asset_id"], None),
+    ("clean_sensor_readings", ingest.ingest_sensor_exports, ["reading_id"], None),
+    ("valid_control_rows", ingest.ingest_control_workbooks, ["control_id"], None),
+    ("typed_run_rows", ingest.ingest_run_table, ["run_id", "step", "oat", "sat"], None),
+    ("typed_run_rows", ingest.write_run_csv_roundtrip, ["run_id", "step", "oat", "sat"], None),
+    ("control_trace", scoring.control_trace, ["asset_id", "position"], None),
+    ("prediction_trace", scoring.prediction_trace, ["asset_id", "position"], None),
+    ("site_scorecard", scoring.fleet_scorecard_by_site, ["site_id", "model_name"], None),
 ]
 
 
 @pytest.mark.parametrize("base_dir", table_dirs())
-@pytest.mark.parametrize("name,job,key,rel", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("name,job,key,rel", CASES, ids=[c[1].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, base_dir, name, job, key, rel):
     got = job(spark, base_dir).toPandas()
     exp = duck(base_dir).sql(sql.load(name)).df()
