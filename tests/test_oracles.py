@@ -48,6 +48,16 @@ CASES = [
     ("control_trace", scoring.control_trace, ["asset_id", "position"], None),
     ("prediction_trace", scoring.prediction_trace, ["asset_id", "position"], None),
     ("site_scorecard", scoring.fleet_scorecard_by_site, ["site_id", "model_name"], None),
+    ("regression_errors", scoring.regression_error_table, ["model_name", "split"], None),
+    ("field_network_scores", scoring.mlp_predict, ["reading_id", "model_name"], None),
+    ("swapped_pairs", scoring.swap_and_score, ["reading_id", "recipient", "donor"], None),
+    ("swapped_head_deficient_body", scoring.swap_head_deficient_body, ["asset_id", "ts"], None),
+    ("swapped_head_source_body", scoring.swap_head_source_body, ["asset_id", "ts"], None),
+    ("response_profile", profiles.response_profile, ["variant", "level", "grid_idx"], 1e-7),
+    ("sensor_delta_density", profiles.sensor_delta_density, ["asset_id", "grid_idx"], 1e-7),
+    ("layer_shapes", ingest.layer_shape_check, ["model_name"], None),
+    ("stored_layers", ingest.model_store_roundtrip, ["model_name", "layer"], None),
+    ("stored_ranges", ingest.scaler_store_roundtrip, ["scaler_name", "position", "column_name"], None),
 ]
 
 
