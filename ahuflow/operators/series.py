@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ahuflow.functions.columns import nan_to_null
-from ahuflow.session import checkpoint_root
+from ahuflow.session import durable
 
 
 def _cols(xs):
@@ -106,8 +106,7 @@ def series_ordinal(df: DataFrame, keys, order, buckets: dict, lead_col: str | No
     if carried:
         staged = staged.withColumns({f"_in{names[c]}": F.lead(c, lead_rows).over(w) for c in carried})
     if materialize:
-        checkpoint_root(df.sparkSession)
-        staged = staged.checkpoint(eager=True)
+        staged = durable(staged)
 
     counts = staged.where("_rn = 1").select(*part, "_bucket_n")
     wk = Window.partitionBy(*keys).orderBy(*bnames) if keys else Window.orderBy(*bnames)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +35,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    A reliable checkpoint of an uncached frame computes it twice, once to count and once
+    to write the files; caching it first lets the write read the computed rows.  The cache
+    is dropped once the files exist: the returned frame reads only from them, so its
+    lineage is cut and it survives the loss of the executors that computed it.  The
+    frame's partitioning is kept, so joins on its partition keys need no new exchange.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A unique, not yet existing path below the checkpoint root for one run of one job.
 

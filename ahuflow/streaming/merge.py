@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ahuflow.functions.columns import nan_to_null, round_minute
-from ahuflow.session import checkpoint_root
+from ahuflow.session import checkpoint_root, durable
 
 TABLE = T.StructType([
     T.StructField("asset_id", T.LongType()), T.StructField("minute", T.TimestampNTZType()),
@@ -73,7 +73,7 @@ def merge_batch(spark: SparkSession, table_dir: str, ledger_dir: str, batch_id:
         merged = _latest(old.unionByName(new.select(*COLUMNS))).withColumn("day", F.to_date("minute"))
     else:
         merged = new
-    merged = merged.repartition("day").checkpoint(eager=True)
+    merged = durable(merged.repartition("day"))
     (merged.select(*TABLE.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_dir))
     spark.createDataFrame([(batch_id,)], LEDGER).write.mode("append").parquet(ledger_dir)
