@@ -9,7 +9,9 @@ Plan: per-group statistics (one small row per group, broadcast behind a size che
 are attached to the values, each value is expanded to the grid points and the kernel
 terms are summed by ``(group, grid point)`` with a partial aggregate, so only
 ``groups x gridsize`` partial sums cross the network.  Repeated values are first
-collapsed into weights.  The binned variant bounds the work per group regardless of
+collapsed into weights.  The values (group columns and one number per row) are
+checkpointed once, because the statistics, the size check and the weights all read
+them and the input may be expensive (model predictions, for instance).  The binned variant bounds the work per group regardless of
 how many distinct values it holds.
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ahuflow.operators.joins import join_small
+from ahuflow.session import durable
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -60,7 +63,7 @@ def grouped_kde(df: DataFrame, value: str, by, gridsize: int = 200, cut: float =
     NULL values are left out (NaN must already be NULL).
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    vals = durable(df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull()))
     stats = _group_stats(vals, by, cut)
     weighted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).cast("double").alias("_w"))
     return _curves(weighted, stats, by, gridsize, x_col, density_col, grid_col)
@@ -78,7 +81,7 @@ def binned_kde(df: DataFrame, value: str, by, gridsize: int = 200, cut: float =
     default spacing, while the work per group is bounded by its range in bandwidths.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    vals = durable(df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull()))
     stats = _group_stats(vals, by, cut)
     delta = F.col("_h") / F.lit(float(bins_per_bandwidth))
     t = (F.col("_v") - F.col("_lo")) / delta
