@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ahuflow.session import durable
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
@@ -17,10 +19,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only if it has at most ``max_rows`` rows.
 
-    ``small`` is persisted before it is counted so that the count and the join share one
+    ``small`` is checkpointed before it is counted so that the count and the join share one
     computation of it.
     """
-    small = small.persist()
+    small = durable(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -31,6 +31,7 @@ from ahuflow.operators.series import (
     split_label,
     step_bucket,
 )
+from ahuflow.session import durable
 
 STUDY_FIRST_DAY = "2021-07-30"
 STUDY_LAST_DAY = "2021-09-17"
@@ -131,12 +132,12 @@ def prepare_field(sensors: DataFrame, controls: DataFrame, sheet: str, ranges: F
                   extra=()):
     """The scaled, labelled and split field table of one control sheet.
 
-    With ``ranges=None`` the ranges are fitted on the labelled rows (which are persisted
+    With ``ranges=None`` the ranges are fitted on the labelled rows (which are checkpointed
     first, so the fit and the output share one computation).  Returns ``(table, ranges)``.
     """
     labelled = labelled_field(aligned_field(sensors, controls, sheet, first_day, last_day, extra))
     if ranges is None:
-        labelled = labelled.persist()
+        labelled = durable(labelled)
         ranges = fit_field_ranges(labelled)
     out = scale_field(labelled, ranges)
     cols = FIELD_COLUMNS + list(extra) + (["_pos", "_n"] if keep_helpers else [])
@@ -183,7 +184,7 @@ def prepare_source(runs: DataFrame, ranges: FieldRanges | None = None, test_size
     """
     h = harmonise_source(runs)
     if ranges is None:
-        h = h.persist()
+        h = durable(h)
         ranges = fit_source_ranges(h)
     ranked = series_ordinal(h, [], ["run_id", "step"], step_bucket("run_id", "step"))
     out = minmax_transform(ranked, ranges.inputs, FEATURES)

@@ -17,6 +17,7 @@ from ahuflow.operators.joins import join_small
 from ahuflow.operators.series import day_bucket, series_ordinal
 from ahuflow.plans.prepare import aligned_field, labelled_field
 from ahuflow.plans.scoring import full_prepared, stored_field_ranges
+from ahuflow.session import durable
 from ahuflow.sources.tables import read_table
 
 SENSOR_CHANNELS = ["oat", "oah", "sat"]
@@ -74,7 +75,8 @@ def sensor_minutes_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run of missing minutes between two logged minutes of an asset."""
     minutes = sensor_minutes_distinct(spark, base_dir)
-    nxt = series_ordinal(minutes, ["asset_id"], ["minute"], day_bucket("minute"), lead_col="minute", lead_rows=1)
+    nxt = series_ordinal(minutes, ["asset_id"], ["minute"], day_bucket("minute"), lead_col="minute", lead_rows=1,
+                         materialize=True)
     gap = (micros_between(F.col("minute"), F.col("_lead")) / F.lit(60_000_000)).cast("long")
     return (nxt.where(F.col("_lead").isNotNull() & (gap > 1))
             .select("asset_id",
@@ -85,7 +87,7 @@ def sensor_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def control_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each asset's sensor minutes that have a control row, per control sheet."""
-    minutes = sensor_minutes_distinct(spark, base_dir).persist()
+    minutes = durable(sensor_minutes_distinct(spark, base_dir))
     controls = read_table(spark, base_dir, "control_log").select("asset_id", "sheet", F.col("ts").alias("minute"))
     controls = controls.distinct()
     sheets = [r.sheet for r in controls.select("sheet").distinct().limit(MAX_SHEETS + 1).collect()]
