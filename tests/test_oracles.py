@@ -2,7 +2,7 @@
 
 import pytest
 
-from ahuflow.plans import basics, ingest, profiles, quality, scoring, sql
+from ahuflow.plans import basics, ingest, profiles, quality, scoring, sql, study
 from tests.conftest import assert_same_rows, duck, table_dirs
 
 CASES = [
@@ -58,6 +58,9 @@ CASES = [
     ("layer_shapes", ingest.layer_shape_check, ["model_name"], None),
     ("stored_layers", ingest.model_store_roundtrip, ["model_name", "layer"], None),
     ("stored_ranges", ingest.scaler_store_roundtrip, ["scaler_name", "position", "column_name"], None),
+    ("layer_changes", ingest.frozen_layer_check, ["layer"], None),
+    ("prepared_field_deficient", study.prepare_field_deficient, ["asset_id", "ts"], None),
+    ("prepared_source", study.prepare_source_table, ["run_id", "step", "oat", "label"], None),
 ]
 
 
