@@ -40,14 +40,17 @@ def durable(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint of an uncached frame computes it twice, once to count and once
     to write the files; caching it first lets the write read the computed rows.  The cache
-    is dropped once the files exist: the returned frame reads only from them, so its
-    lineage is cut and it survives the loss of the executors that computed it.  The
-    frame's partitioning is kept, so joins on its partition keys need no new exchange.
+    is dropped once the files exist (a cache the caller made is left alone): the returned
+    frame reads only from them, so its lineage is cut and it survives the loss of the
+    executors that computed it.  The frame's partitioning is kept, so joins on its
+    partition keys need no new exchange.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not df.is_cached
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
     out = cached.checkpoint(eager=True)
-    cached.unpersist()
+    if owned:
+        cached.unpersist()
     return out
 
 

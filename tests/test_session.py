@@ -22,3 +22,11 @@ def test_durable_computes_once_and_keeps_rows(spark):
     assert out.count() == 500
     assert calls.value == 500
     assert not df.is_cached
+
+
+def test_durable_leaves_a_callers_cache_alone(spark):
+    df = spark.range(0, 50).persist()
+    out = durable(df)
+    assert out.count() == 50
+    assert df.is_cached
+    df.unpersist()
