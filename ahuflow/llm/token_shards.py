@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -107,18 +108,14 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of a little-endian array."""
         kind, memo = self.prepare(), self.memo
+        if len(memo) > MEMO:
+            memo.clear()
         split = [self.piece.findall(t) for t in texts]
-        found = [[*map(memo.get, pieces)] for pieces in split]
-        new = {p: None for pieces, ids in zip(split, found) if None in ids for p, i in zip(pieces, ids) if i is None}
+        new = [*set(filterfalse(memo.__contains__, chain.from_iterable(split)))]
         if new:
-            fresh = self.tokenizer.encode_batch_fast([*new], add_special_tokens=False)
-            new = {p: np.array(e.ids, kind).tobytes() for p, e in zip(new, fresh)}
-            found = [[new[p] if i is None else i for p, i in zip(pieces, ids)] if None in ids else ids
-                     for pieces, ids in zip(split, found)]
-            if len(memo) + len(new) > MEMO:
-                memo.clear()
-            memo.update(new)
-        return [b"".join(ids) for ids in found]
+            fresh = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            memo.update((p, np.array(e.ids, kind).tobytes()) for p, e in zip(new, fresh))
+        return [b"".join(map(memo.__getitem__, pieces)) for pieces in split]
 
 
 def _shard(part: int, start: int, ids: list[int | None], tokens: list[bytes], kind: np.dtype) -> dict:

@@ -156,8 +156,7 @@ def test_phrase_counts_against_search():
         while at < len(text):
             size = next((n for n in range(len(text) - at, 0, -1) if text[at:at + n] in sample), 1)
             phrases, at = phrases + 1, at + size
-        # A phrase that begins a text is counted when it ends.
-        assert abs(int(got) - phrases) <= 1
+        assert got == phrases
 
 
 def held_out_rows(spark, folder, scores, columns):
