@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, filterfalse
 
@@ -82,17 +82,22 @@ class EliasFano:
 class PieceEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
-    Byte-level BPE never joins a token across the start of white space, so a text is
-    encoded piece by piece and every worker keeps the ids of the pieces it has met.
-    Strings of special tokens that occur in a text are ordinary text.
+    Byte-level BPE never joins a token across the start of white space after a word, nor
+    across a space before one, so a text is encoded piece by piece and every worker keeps
+    the ids of the pieces it has met.  Strings of special tokens that occur in a text are
+    ordinary text.
     """
 
     def __init__(self, definition: str):
-        self.definition, self.memo, self.tokenizer = definition, {}, None
+        self.definition, self.tokenizer = definition, None
+        #: Ids of pieces as they stand, and of words that follow a space.
+        self.plain, self.spaced = {}, {}
         self.piece = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+        #: A space that no word follows; texts without one can be split at every space.
+        self.loose = re.compile(rf" (?:[{SPACE}]|\Z)")
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"memo": {}, "tokenizer": None}
+        return self.__dict__ | {"plain": {}, "spaced": {}, "tokenizer": None}
 
     def prepare(self) -> np.dtype:
         """Load the tokenizer; the type that holds every id."""
@@ -105,17 +110,24 @@ class PieceEncoder:
             self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         return self.kind
 
+    def _learn(self, memo: dict[str, bytes], before: str, pieces: Iterable[str]) -> None:
+        new = [*set(filterfalse(memo.__contains__, pieces))]
+        if new:
+            fresh = self.tokenizer.encode_batch_fast([before + p for p in new], add_special_tokens=False)
+            memo.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(new, fresh))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of a little-endian array."""
-        kind, memo = self.prepare(), self.memo
-        if len(memo) > MEMO:
-            memo.clear()
-        split = [self.piece.findall(t) for t in texts]
-        new = [*set(filterfalse(memo.__contains__, chain.from_iterable(split)))]
-        if new:
-            fresh = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            memo.update((p, np.array(e.ids, kind).tobytes()) for p, e in zip(new, fresh))
-        return [b"".join(map(memo.__getitem__, pieces)) for pieces in split]
+        self.prepare()
+        for memo in (self.plain, self.spaced):
+            if len(memo) > MEMO:
+                memo.clear()
+        split = [(self.piece.findall(t), []) if self.loose.search(t) else ([(words := t.split(" "))[0]], words[1:])
+                 for t in texts]
+        self._learn(self.plain, "", chain.from_iterable(s[0] for s in split))
+        self._learn(self.spaced, " ", chain.from_iterable(s[1] for s in split))
+        plain, spaced = self.plain.__getitem__, self.spaced.__getitem__
+        return [b"".join(chain(map(plain, first), map(spaced, words))) for first, words in split]
 
 
 def _shard(part: int, start: int, ids: list[int | None], tokens: list[bytes], kind: np.dtype) -> dict:

@@ -64,6 +64,17 @@ def test_token_shards_match_library(spark, odd_docs, no_docs, tokenizers):
     assert token_shards.read(spark, path + "-none").count() == 0
 
 
+def test_pieces_equal_whole_texts(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_shards.PieceEncoder(file.read())
+    rng = random.Random(8)
+    for words in (["ab", "it's", "\nx", "y\n", "\n\nz", "1,2", "漢字", "\x1cq"], ["a", " ", "\n", "\t", "b.", "\u3000"]):
+        texts = [rng.choice(["", " "]).join(rng.choices(words, k=rng.randrange(1, 30))) for _ in range(400)] + ["", " "]
+        got = encoder.encode(texts)
+        want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(g, encoder.kind).tolist() for g in got] == [w.ids for w in want]
+
+
 def test_tree_encoding_equals_encoding_at_once(tokenizers, monkeypatch):
     codec = bpe.codec(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
     rng = random.Random(5)
