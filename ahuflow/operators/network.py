@@ -180,9 +180,11 @@ def predict_columns(df: DataFrame, networks: dict, inputs, prefix: str = "_z_")
     """Add one column ``<prefix><name>`` per network: its raw output on the ``inputs`` columns.
 
     All networks run in one Arrow-batched UDF call per batch.  A row with a NULL input
-    gets NULL.
+    gets NULL.  Without networks no column is added.
     """
     names = list(networks)
+    if not names:
+        return df
     fields = [f"p{i}" for i in range(len(names))]
     schema = T.StructType([T.StructField(f, T.DoubleType()) for f in fields])
     packed = [[(lay.kernel, lay.bias, lay.activation) for lay in networks[n].layers] for n in names]
@@ -205,11 +207,19 @@ def predict_columns(df: DataFrame, networks: dict, inputs, prefix: str = "_z_")
                          *[nan_to_null(F.col(f"_scores.{f}")).alias(prefix + n) for f, n in zip(fields, names)])
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or back quotes, as Spark reads it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def stack_predictions(df: DataFrame, names, keep, prefix: str = "_z_", name_col: str = "model_name",
                       value_col: str = "_z") -> DataFrame:
-    """Turn one prediction column per model into ``(keep..., model_name, value)`` rows."""
-    pairs = ", ".join(f"'{n}', `{prefix}{n}`" for n in names)
-    return df.select(*keep, F.expr(f"stack({len(names)}, {pairs}) as ({name_col}, {value_col})"))
+    """Turn one prediction column per model into ``(keep..., model_name, value)`` rows; no models give none."""
+    if not names:
+        return df.select(*keep, F.lit(None).cast("string").alias(name_col),
+                         F.lit(None).cast("double").alias(value_col)).where(F.lit(False))
+    pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(quoted(prefix + n)).alias("value")) for n in names])
+    return df.select(*keep, F.inline(pairs).alias(name_col, value_col))
 
 
 def shape_report(layers: DataFrame) -> DataFrame:

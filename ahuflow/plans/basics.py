@@ -22,6 +22,7 @@ from ahuflow.functions.columns import (
 )
 from ahuflow.operators.metrics import cv_rmse, n_pairs, nmbe
 from ahuflow.operators.scaling import Ranges, minmax_fit_table
+from ahuflow.operators.schedule import schedule_steps
 from ahuflow.operators.series import (
     carry_forward,
     clean_channels,
@@ -36,6 +37,7 @@ from ahuflow.operators.series import (
     step_bucket,
 )
 from ahuflow.plans.prepare import STUDY_FIRST_DAY, STUDY_LAST_DAY
+from ahuflow.session import fresh_dir
 from ahuflow.sources.tables import RUN_CHANNELS, read_table
 
 SENSOR_CHANNELS = ["oat", "oah", "sat"]
@@ -187,12 +189,24 @@ def unpacked_states(states: DataFrame):
     return rows, quarantine
 
 
-def unpack_run_states(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Named source-run rows from decoded simulator states, stop records and malformed vectors left out."""
-    rows, _ = unpacked_states(read_table(spark, base_dir, "run_states"))
+def unpack_run_states(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Named source-run rows from decoded simulator states, stop records left out.
+
+    State vectors of the wrong length are written with the reason to ``quarantine`` in the
+    folder ``out``, by default a new one.
+    """
+    rows, quarantine = unpacked_states(read_table(spark, base_dir, "run_states"))
+    quarantine.write.parquet(f"{out or fresh_dir(spark, 'run_states')}/quarantine")
     return rows
 
 
+def simulated_run_schedules(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """A random control schedule for every simulated run, as long as the run."""
+    steps = read_table(spark, base_dir, "run_rows").groupBy("run_id").agg((F.max("step") + 1).alias("steps"))
+    grid = steps.select(F.col("run_id").alias("run"), F.explode(F.sequence(F.lit(0), F.col("steps") - 1)).alias("step"))
+    return schedule_steps(grid, read_table(spark, base_dir, "action_space"), seed).withColumnRenamed("run", "run_id")
+
+
 def union_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both simulator outputs appended into one run table, duplicates kept."""
     rows = read_table(spark, base_dir, "run_rows").select(F.lit("rows").alias("origin"), "run_id", "step",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ahuflow.functions.columns import minmax_scale, minmax_unscale, nan_to_null, round_minute
 from ahuflow.operators.metrics import cv_rmse, n_pairs, nmbe, regression_errors
-from ahuflow.operators.network import load_networks, predict_columns, stack_predictions
+from ahuflow.operators.network import load_networks, predict_columns, quoted, stack_predictions
 from ahuflow.operators.series import holdout_count
 from ahuflow.plans.prepare import FEATURES, FIELD_TEST_SIZE, SCALED, FieldRanges, prepare_field
 from ahuflow.sources.tables import read_table
@@ -51,7 +51,7 @@ def attach_predictions(df: DataFrame, networks: dict, ranges: FieldRanges, scale
     """Add ``<prefix><model>``: each network's prediction in physical units."""
     lo, hi = ranges.label_bounds()
     z = predict_columns(df, networks, scaled_inputs, prefix="_z_")
-    return z.withColumns({f"{prefix}{n}": minmax_unscale(F.col(f"_z_{n}"), lo, hi) for n in networks}) \
+    return z.withColumns({f"{prefix}{n}": minmax_unscale(F.col(quoted(f"_z_{n}")), lo, hi) for n in networks}) \
             .drop(*[f"_z_{n}" for n in networks])
 
 
@@ -188,6 +188,7 @@ def swap_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     if not pairs:
         return scored.select("reading_id", F.lit(None).cast("string").alias("recipient"),
                              F.lit(None).cast("string").alias("donor"),
-                             F.lit(None).cast("double").alias("pred")).limit(0)
-    stack = ", ".join(f"'{r}', '{d}', `_p_{net.name}`" for (r, d), net in pairs.items())
-    return scored.select("reading_id", F.expr(f"stack({len(pairs)}, {stack}) as (recipient, donor, pred)"))
+                             F.lit(None).cast("double").alias("pred")).where(F.lit(False))
+    rows = F.array(*[F.struct(F.lit(r).alias("recipient"), F.lit(d).alias("donor"), F.col(f"_p_{net.name}").alias("pred"))
+                     for (r, d), net in pairs.items()])
+    return scored.select("reading_id", F.inline(rows))

@@ -1,6 +1,8 @@
 """Control schedules: held per block, repeatable, independent of partitioning, roughly uniform."""
 
 from ahuflow.operators.schedule import sample_schedule
+from ahuflow.plans import basics
+from ahuflow.sources.tables import read_table
 
 
 def actions(spark):
@@ -22,3 +24,10 @@ def test_schedule_blocks_and_repeatability(spark):
     assert [row.cdu1, row.cdu2, row.cdu3, row.cdu4, row.fan] == [1, 1, 1, 0, 1]
     other = sample_schedule(spark, actions(spark), seed=7, runs=3, steps=3000).toPandas()
     assert other.sort_values(key)["action_id"].tolist() != a.sort_values(key)["action_id"].tolist()
+
+
+def test_every_simulated_run_has_a_schedule_of_its_length(spark, sf0001):
+    got = basics.simulated_run_schedules(spark, sf0001).toPandas()
+    last = read_table(spark, sf0001, "run_rows").toPandas().groupby("run_id").step.max()
+    assert (got.groupby("run_id").size() == last + 1).all() and not got.duplicated(["run_id", "step"]).any()
+    assert (got.groupby(["run_id", got.seconds // 1800]).action_id.nunique() == 1).all()
