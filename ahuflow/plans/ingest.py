@@ -68,11 +68,13 @@ def frozen_layer_check(spark: SparkSession, base_dir: str, model_a: str = "simul
     return layer_diff(read_table(spark, base_dir, "model_layers"), model_a, model_b)
 
 
+def incremental_sensor_merge(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Arrival-day batches of the sensor log upserted into a per-minute table, with a ledger.
 
-
-def incremental_sensor_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arrival-day batches of the sensor log upserted into a per-minute table, with a ledger."""
+    ``out`` is the folder of the table; a later call on the same folder applies only new
+    batches.  Without it the table starts empty in a new folder.
+    """
     from ahuflow.streaming import merge
-    out = fresh_dir(spark, "sensor_merge")
+    out = out or fresh_dir(spark, "sensor_merge")
     merge.merge_by_arrival_day(spark, read_table(spark, base_dir, "sensor_log"), f"{out}/table", f"{out}/ledger")
-    return merge.read_table(spark, f"{out}/table")
+    return merge.read_table(spark, f"{out}/table", f"{out}/ledger")

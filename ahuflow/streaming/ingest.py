@@ -8,8 +8,8 @@ of each (asset, minute) is kept, ties to the smallest reading id.
 
 Each micro-batch is handled in ``foreachBatch``: the largest time seen before the batch
 comes from a one-row-per-batch state table; inside the batch a running maximum over
-arrival time, partitioned by arrival hour plus a small per-hour prefix, gives each
-reading its threshold.  Every output is written to a ``batch_id`` partition, so a
+arrival time, partitioned by arrival second plus small prefixes over seconds and hours,
+gives each reading its threshold.  Every output is written to a ``batch_id`` partition, so a
 replayed batch overwrites its own earlier attempt; together with the stream's
 checkpoint of consumed files, a restart neither loses nor repeats rows.
 """
@@ -22,11 +22,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ahuflow.functions.columns import nan_to_null, ntz_micros, round_minute
-from ahuflow.operators.joins import join_small
 from ahuflow.sources.tables import SENSOR_LOG
 from ahuflow.streaming.common import read_batches, write_batch
 
-HOUR_MICROS = 3_600_000_000
+SECOND_MICROS = 1_000_000
 KEPT = T.StructType([
     T.StructField("asset_id", T.LongType()), T.StructField("minute", T.TimestampNTZType()),
     T.StructField("reading_id", T.LongType()), T.StructField("oat", T.DoubleType()),
@@ -48,19 +47,26 @@ def late_flags(batch: DataFrame, seen_before, delay_hours: float) -> DataFrame:
     """
     arr = ntz_micros(F.col("ingested_at"))
     rows = (batch.withColumn("minute", round_minute("ts")).withColumn("_arr", arr)
-            .withColumn("_hour", F.floor(F.col("_arr") / F.lit(HOUR_MICROS))))
-    within = Window.partitionBy("_hour").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in_hour", F.max("ts").over(within))
-    hours = rows.groupBy("_hour").agg(F.max("ts").alias("_hour_max"))
-    prefix = hours.withColumn("_before_hour", F.max("_hour_max").over(
-        Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))).select("_hour", "_before_hour")
-    rows = join_small(rows, prefix, "_hour")
+            .withColumn("_second", F.floor(F.col("_arr") / F.lit(SECOND_MICROS))))
+    earlier = Window.partitionBy("_second").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in_second", F.max("ts").over(earlier))
+    # Running maxima over seconds within each hour, then over hours: small sums of all rows.
+    hour = F.floor(F.col("_second") / F.lit(3600)).alias("_hour")
+    seconds = rows.groupBy("_second").agg(F.max("ts").alias("_max")).select("_second", "_max", hour)
+    hours = seconds.groupBy("_hour").agg(F.max("_max").alias("_hour_max"))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_hour", F.max("_hour_max").over(before).alias("_before_hour"))
+    before = Window.partitionBy("_hour").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.withColumn("_in_hour", F.max("_max").over(before)).join(hours, "_hour")
+    # Readings without an arrival time have no earlier ones: they stay, and are never late.
+    rows = rows.join(seconds.select("_second", F.greatest("_before_hour", "_in_hour").alias("_before")), "_second",
+                     "left")
     seen = F.lit(seen_before).cast("timestamp_ntz") if seen_before is not None else F.lit(None).cast("timestamp_ntz")
-    prev = F.greatest(seen, F.col("_before_hour"), F.col("_in_hour"))
+    prev = F.greatest(seen, F.col("_before"), F.col("_in_second"))
     threshold = prev - F.expr(f"INTERVAL {int(delay_hours * 3600)} SECONDS")
     return (rows.withColumn("threshold", threshold)
             .withColumn("late", F.coalesce(F.col("minute") < F.col("threshold"), F.lit(False)))
-            .drop("_arr", "_hour", "_in_hour", "_before_hour"))
+            .drop("_arr", "_second", "_in_second", "_before"))
 
 
 def first_per_minute(rows: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ahuflow.operators.network import Network
 from ahuflow.plans.prepare import FieldRanges, prepare_field
 from ahuflow.plans.scoring import attach_predictions
+from ahuflow.session import durable
 from ahuflow.sources.tables import SENSOR_LOG
 from ahuflow.streaming.common import read_batches, write_batch
 
-MAX_TOUCHED_ASSETS = 100_000
 SCORED = T.StructType([
     T.StructField("asset_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
     T.StructField("label", T.DoubleType()), T.StructField("pred", T.DoubleType()),
@@ -42,14 +42,10 @@ def batch_handler(out_dir: str, controls: DataFrame, network: Network, ranges: F
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, f"{out_dir}/raw", batch_id)
-        touched = [r.asset_id for r in batch.select("asset_id").distinct().limit(MAX_TOUCHED_ASSETS + 1).collect()]
-        if not touched:
-            return
-        if len(touched) > MAX_TOUCHED_ASSETS:
-            raise ValueError("micro-batch touches too many assets; lower maxFilesPerTrigger")
-        raw = read_batches(spark, f"{out_dir}/raw", SENSOR_LOG).where(
-            (F.col("batch_id") <= batch_id) & F.col("asset_id").isin(touched)).drop("batch_id")
-        scored = score_rows(raw, controls.where(F.col("asset_id").isin(touched)), network, ranges)
+        touched = durable(batch.select("asset_id").distinct())
+        raw = read_batches(spark, f"{out_dir}/raw", SENSOR_LOG).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        scored = score_rows(raw.join(touched, "asset_id", "left_semi"), controls.join(touched, "asset_id", "left_semi"),
+                            network, ranges)
         (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("asset_id").parquet(f"{out_dir}/scored"))
 
@@ -79,5 +75,3 @@ def scored_table(spark: SparkSession, out_dir: str) -> DataFrame:
             return spark.createDataFrame([], SCORED)
         raise
     return df.select(*SCORED.fieldNames())
-
-

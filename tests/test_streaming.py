@@ -3,9 +3,9 @@
 import datetime as dt
 import os
 import random
-import time
 
 import pandas as pd
+import pytest
 
 from ahuflow.session import fresh_dir
 from ahuflow.sources.tables import SENSOR_LOG
@@ -79,7 +79,7 @@ def test_merge_is_order_free_and_idempotent(spark):
     root = fresh_dir(spark, "test_merge")
     assert merge.merge_by_arrival_day(spark, df, f"{root}/t", f"{root}/l") > 0
     assert merge.merge_by_arrival_day(spark, df, f"{root}/t", f"{root}/l") == 0
-    first = merge.read_table(spark, f"{root}/t").toPandas()
+    first = merge.read_table(spark, f"{root}/t", f"{root}/l").toPandas()
     other = fresh_dir(spark, "test_merge_rev")
     days = sorted({r[7].date() for r in rows}, reverse=True)
     for d in days:
@@ -87,10 +87,50 @@ def test_merge_is_order_free_and_idempotent(spark):
         merge.merge_batch(spark, f"{other}/t", f"{other}/l", str(d), part)
     merge.merge_batch(spark, f"{other}/t", f"{other}/l", str(days[0]),
                       spark.createDataFrame([r for r in rows if r[7].date() == days[0]], SENSOR_LOG), force=True)
-    second = merge.read_table(spark, f"{other}/t").toPandas()
+    second = merge.read_table(spark, f"{other}/t", f"{other}/l").toPandas()
     key = ["asset_id", "minute"]
     a = first.sort_values(key).reset_index(drop=True)
     b = second.sort_values(key).reset_index(drop=True)
     assert a["reading_id"].tolist() == b["reading_id"].tolist()
     assert a.groupby(key).size().max() == 1
-    assert time.time() > 0
+    latest = latest_readings(rows)
+    assert dict(zip(zip(a["asset_id"], a["minute"]), a["reading_id"])) == latest
+    merge.compact(spark, f"{root}/t", f"{root}/l")
+    assert merge.merge_by_arrival_day(spark, df, f"{root}/t", f"{root}/l") == 0
+    folded = merge.read_table(spark, f"{root}/t", f"{root}/l").toPandas()
+    assert dict(zip(zip(folded["asset_id"], folded["minute"]), folded["reading_id"])) == latest
+
+
+def latest_readings(rows):
+    """The reading that arrived last for each key, ties to the smallest id, by a plain loop."""
+    best = {}
+    for r in rows:
+        us = int((r[3] - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+        whole, rest = divmod(us, 60_000_000)
+        whole += rest > 30_000_000 or (rest == 30_000_000 and whole % 2 == 1)
+        key = (r[2], pd.Timestamp(whole * 60_000_000, unit="us"))
+        if key not in best or (r[7], -r[0]) > (best[key][7], -best[key][0]):
+            best[key] = r
+    return {key: r[0] for key, r in best.items()}
+
+
+def test_merge_stopped_before_its_ledger_entry_loses_nothing(spark, monkeypatch):
+    rows = readings(seed=3, n=200)
+    df = spark.createDataFrame(rows, SENSOR_LOG)
+    root = fresh_dir(spark, "test_merge_stop")
+    ledger, calls = merge._ledger, []
+
+    def stop_in_third_batch(*args):
+        calls.append(1)
+        if len(calls) == 4:  # one call lists the applied batches, then one for each entry
+            raise KeyboardInterrupt
+        return ledger(*args)
+
+    monkeypatch.setattr(merge, "_ledger", stop_in_third_batch)
+    with pytest.raises(KeyboardInterrupt):
+        merge.merge_by_arrival_day(spark, df, f"{root}/t", f"{root}/l")
+    monkeypatch.undo()
+    days = len({r[7].date() for r in rows})
+    assert merge.merge_by_arrival_day(spark, df, f"{root}/t", f"{root}/l") == days - 2
+    got = merge.read_table(spark, f"{root}/t", f"{root}/l").toPandas()
+    assert dict(zip(zip(got["asset_id"], got["minute"]), got["reading_id"])) == latest_readings(rows)
