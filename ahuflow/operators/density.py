@@ -5,27 +5,32 @@ points from ``min - 3h`` to ``max + 3h`` and
 ``density(x) = sum(exp(-((x - v) / h)^2 / 2)) / (n * h * sqrt(2 * pi))``.
 Groups with fewer than two values or no variance give no curve.
 
-Plan: per-group statistics (one small row per group, broadcast behind a size check)
-are attached to the values, each value is expanded to the grid points and the kernel
-terms are summed by ``(group, grid point)`` with a partial aggregate, so only
-``groups x gridsize`` partial sums cross the network.  Repeated values are first
-collapsed into weights.  The values (group columns and one number per row) are
-checkpointed once, because the statistics, the size check and the weights all read
-them and the input may be expensive (model predictions, for instance).  The binned variant bounds the work per group regardless of
-how many distinct values it holds.
+Plan: per-group statistics (one small row per group) are joined to the values, and each
+task sums the kernel terms of its values onto the grid of their group with NumPy, so only
+one row of partial sums per group and task crosses the network.  The values (group columns
+and one number per row) are checkpointed once, because the statistics and the sums both
+read them and the input may be expensive (model predictions, for instance).  The binned
+variant bounds the work per group regardless of how many distinct values it holds.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ahuflow.operators.joins import join_small
-from ahuflow.session import durable
+from ahuflow.session import durable, ship_by_value
+
+ship_by_value(__name__)
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+STATS = ["_n", "_h", "_lo", "_hi"]
+OPEN_GROUPS = 1_000  # groups whose sums a task holds before it passes them on
+BLOCK = 4_096  # values evaluated on the grid at once
 
 
 def _group_stats(vals: DataFrame, by, cut: float) -> DataFrame:
@@ -40,20 +45,44 @@ def _group_stats(vals: DataFrame, by, cut: float) -> DataFrame:
             .select(*by, "_n", "_h", "_lo", "_hi"))
 
 
+def _kernel_sums(by, gridsize: int):
+    """Per task: weighted kernel terms summed onto each group's grid, one row per group."""
+    names = [*by, *STATS]
+
+    def rows(sums):
+        return pd.DataFrame([(*key, total) for key, total in sums.items()], columns=[*names, "_sums"])
+
+    def run(batches):
+        sums = {}
+        for batch in batches:
+            for key, part in batch.groupby(names, sort=False):
+                _, h, lo, hi = key[-4:]
+                grid = lo + np.arange(gridsize) * (hi - lo) / (gridsize - 1)
+                total = sums.setdefault(key, np.zeros(gridsize))
+                v, w = part["_v"].to_numpy(), part["_w"].to_numpy()
+                for i in range(0, len(v), BLOCK):
+                    u = (grid[None, :] - v[i:i + BLOCK, None]) / h
+                    total += w[i:i + BLOCK] @ np.exp(-0.5 * u * u)
+            if len(sums) > OPEN_GROUPS:
+                yield rows(sums)
+                sums = {}
+        if sums:
+            yield rows(sums)
+
+    return run
+
+
 def _curves(weighted: DataFrame, stats: DataFrame, by, gridsize: int, x_col: str, density_col: str,
             grid_col: str) -> DataFrame:
     """Sum kernel terms of weighted points ``(by, _v, _w)`` onto each group's grid."""
-    joined = join_small(weighted, stats, list(by))
-    idx = F.explode(F.sequence(F.lit(0), F.lit(gridsize - 1)))
-    expanded = joined.select(*by, "_v", "_w", "_n", "_h", "_lo", "_hi", idx.alias(grid_col))
+    joined = weighted.join(stats, list(by)).select(*by, *STATS, "_v", "_w")
+    schema = T.StructType([*joined.schema.fields[:-2], T.StructField("_sums", T.ArrayType(T.DoubleType()))])
+    partial = joined.mapInPandas(_kernel_sums(by, gridsize), schema)
+    summed = (partial.select(*by, *STATS, F.posexplode("_sums").alias(grid_col, "_part"))
+              .groupBy(*by, *STATS, grid_col).agg(F.sum("_part").alias("_sum")))
     x = F.col("_lo") + F.col(grid_col) * (F.col("_hi") - F.col("_lo")) / F.lit(float(gridsize - 1))
-    u = (F.col(x_col) - F.col("_v")) / F.col("_h")
-    term = F.col("_w") * F.exp(F.lit(-0.5) * u * u)
-    summed = (expanded.withColumn(x_col, x)
-              .groupBy(*by, grid_col, x_col, "_n", "_h")
-              .agg(F.sum(term).alias("_sum")))
     dens = F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(SQRT_2PI))
-    return summed.select(*by, F.col(grid_col).cast("int").alias(grid_col), x_col, dens.alias(density_col))
+    return summed.select(*by, grid_col, x.alias(x_col), dens.alias(density_col))
 
 
 def grouped_kde(df: DataFrame, value: str, by, gridsize: int = 200, cut: float = 3.0,
@@ -65,8 +94,7 @@ def grouped_kde(df: DataFrame, value: str, by, gridsize: int = 200, cut: float =
     by = list(by)
     vals = durable(df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull()))
     stats = _group_stats(vals, by, cut)
-    weighted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    return _curves(weighted, stats, by, gridsize, x_col, density_col, grid_col)
+    return _curves(vals.withColumn("_w", F.lit(1.0)), stats, by, gridsize, x_col, density_col, grid_col)
 
 
 def binned_kde(df: DataFrame, value: str, by, gridsize: int = 200, cut: float = 3.0,
@@ -85,7 +113,7 @@ def binned_kde(df: DataFrame, value: str, by, gridsize: int = 200, cut: float =
     stats = _group_stats(vals, by, cut)
     delta = F.col("_h") / F.lit(float(bins_per_bandwidth))
     t = (F.col("_v") - F.col("_lo")) / delta
-    with_stats = join_small(vals, stats, by).withColumn("_t", t)
+    with_stats = vals.join(stats, by).withColumn("_t", t)
     j = F.floor(F.col("_t"))
     frac = F.col("_t") - j
     split = F.array(

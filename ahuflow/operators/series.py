@@ -77,69 +77,74 @@ def step_bucket(run: str, step: str, size: int = 100_000) -> dict:
 
 
 def series_ordinal(df: DataFrame, keys, order, buckets: dict, lead_col: str | None = None,
-                   lead_rows: int = 0, lead_cols=(), materialize: bool = False) -> DataFrame:
+                   lead_rows: int = 0, lead_cols=()) -> DataFrame:
     """Add ``_ordinal`` (1-based position in its series by ``order``) and ``_n`` (series length).
 
     ``buckets`` maps names to expressions that never decrease along ``order`` (for
     example :func:`day_bucket`); they bound how many rows any one task sorts.  With
     ``lead_col`` it also adds ``_lead`` plus ``_lead_<c>`` for each of ``lead_cols``: the
-    values of the row ``lead_rows`` places later in the series, NULL near its end.  A
-    lead that crosses a bucket boundary always lands among the first ``lead_rows`` rows
-    of a later bucket, so those rows (at most ``lead_rows`` per bucket) are looked up
-    with a small join instead of widening any window.
-
-    The windowed rows feed several branches (bucket sizes, interior rows, bucket edges).
-    With ``materialize`` they are checkpointed once to the session's checkpoint folder,
-    so an expensive input is computed once and the plan's lineage is cut there; without
-    it each branch re-reads the input, which is cheaper when the input is a plain scan.
+    values of the row ``lead_rows`` places later in the series (earlier, if negative),
+    NULL near its end.  Without ``keys`` all rows are one series, which has no leads.
+
+    The input is read twice: once for a small table with each bucket's size and the few
+    rows that leads from other buckets can reach, once for the rows themselves, which then
+    meet that table.
     """
-    keys = list(keys)
-    bnames = list(buckets)
+    keys, bnames = list(keys), list(buckets)
+    if lead_col is not None and not keys:
+        raise ValueError("leads need a series key")
     part = [*keys, *bnames]
+    reach, later = abs(lead_rows), lead_rows >= 0
+    carried = {c: ("_lead" if c == lead_col else f"_lead_{c}") for c in [lead_col, *lead_cols] if c is not None}
+    staged = df.withColumns(buckets)
     w = Window.partitionBy(*part).orderBy(*_cols(order))
-    wall = Window.partitionBy(*part)
-    staged = (df.withColumns(buckets)
-                .withColumn("_rn", F.row_number().over(w))
-                .withColumn("_bucket_n", F.count(F.lit(1)).over(wall)))
-    carried = [lead_col, *lead_cols] if lead_col is not None else []
-    names = {c: ("_lead" if c == lead_col else f"_lead_{c}") for c in carried}
+
+    # Positions counted from the end of the bucket that a lead enters first.
+    inward = w if later else Window.partitionBy(*part).orderBy(*[c.desc() for c in _cols(order)])
+    sizes = [F.max("_rn").alias("_bucket_n")]
+    if carried:
+        values = F.struct("_rn", *[F.col(c).alias(name) for c, name in carried.items()])
+        sizes.append(F.array_sort(F.collect_list(F.when(F.col("_rn") <= reach, values))).alias("_edge"))
+    table = staged.withColumn("_rn", F.row_number().over(inward)).groupBy(*part).agg(*sizes)
+    table = _offsets(table, keys, bnames)
     if carried:
-        staged = staged.withColumns({f"_in{names[c]}": F.lead(c, lead_rows).over(w) for c in carried})
-    if materialize:
-        staged = durable(staged)
+        # Every bucket holds a row, so ``reach`` buckets hold all rows within reach.
+        near = Window.partitionBy(*keys).orderBy(*[F.col(b) if later else F.col(b).desc() for b in bnames])
+        table = table.withColumn("_beyond", F.flatten(F.collect_list("_edge").over(near.rowsBetween(1, max(reach, 1)))))
+        table = table.drop("_edge")
 
-    counts = staged.where("_rn = 1").select(*part, "_bucket_n")
-    wk = Window.partitionBy(*keys).orderBy(*bnames) if keys else Window.orderBy(*bnames)
-    wn = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    offsets = (counts
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_bucket_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_n", F.sum("_bucket_n").over(wn))
-               .drop("_bucket_n"))
-    # staged is already hash-partitioned and sorted by (keys, buckets): only the small
-    # offsets table moves for this join.
-    ranked = (staged.join(offsets, part)
-              .withColumn("_ordinal", F.col("_offset") + F.col("_rn")))
-    helper = [*bnames, "_rn", "_bucket_n", "_offset"]
-    if not carried:
-        return ranked.drop(*helper)
-
-    if lead_rows >= 0:
-        # A lead that leaves its bucket lands among the first lead_rows rows of a later one.
-        inside = F.col("_rn") + lead_rows <= F.col("_bucket_n")
-        near = F.col("_rn") <= lead_rows
-    else:
-        # A lag that leaves its bucket lands among the last -lead_rows rows of an earlier one.
-        inside = F.col("_rn") + lead_rows >= 1
-        near = F.col("_rn") > F.col("_bucket_n") + lead_rows
-    interior = ranked.where(inside).withColumns({names[c]: F.col(f"_in{names[c]}") for c in carried})
-    edge = ranked.where(~inside)
-    looked_up = (ranked.where(near)
-                 .select(*keys, F.col("_ordinal").alias("_target"), *[F.col(c).alias(names[c]) for c in carried]))
-    edge = (edge.withColumn("_target", F.col("_ordinal") + lead_rows)
-                .join(looked_up, [*keys, "_target"], "left").drop("_target"))
-    out = interior.unionByName(edge)
-    return out.drop(*helper, *[f"_in{names[c]}" for c in carried])
+    ranked = staged.withColumn("_rn", F.row_number().over(w))
+    if carried:
+        ranked = ranked.withColumns({f"_in{name}": F.lead(c, lead_rows).over(w) for c, name in carried.items()})
+    ranked = ranked.join(table, part).withColumn("_ordinal", F.col("_offset") + F.col("_rn"))
+    if carried:
+        past_end = F.col("_rn") + lead_rows - F.col("_bucket_n") if later else F.lit(reach + 1) - F.col("_rn")
+        ranked = ranked.withColumns({
+            name: F.when(past_end > 0, F.get("_beyond", (past_end - 1).cast("int"))[name])
+            .otherwise(F.col(f"_in{name}")) for name in carried.values()})
+        ranked = ranked.drop("_beyond", *[f"_in{name}" for name in carried.values()])
+    return ranked.drop(*bnames, "_rn", "_bucket_n", "_offset")
+
+
+def _offsets(table: DataFrame, keys, bnames) -> DataFrame:
+    """Add ``_offset`` (rows in earlier buckets of the series) and ``_n`` to a table of bucket sizes.
+
+    Without keys the buckets of all rows are one sequence.  It is cut into ranges first, and
+    only the totals of those ranges are summed in one place.
+    """
+    before = (Window.unboundedPreceding, -1)
+    if keys:
+        ordered = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(*before)
+        return table.withColumns({"_offset": F.coalesce(F.sum("_bucket_n").over(ordered), F.lit(0)),
+                                  "_n": F.sum("_bucket_n").over(Window.partitionBy(*keys))})
+    table = durable(table.repartitionByRange(*bnames).withColumn("_range", F.spark_partition_id()))
+    ranges = table.groupBy("_range").agg(F.sum("_bucket_n").alias("_range_n"))
+    ranges = ranges.select("_range", F.sum("_range_n").over(Window.partitionBy()).alias("_n"), F.coalesce(
+        F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(*before)), F.lit(0)).alias("_range_offset"))
+    inside = F.sum("_bucket_n").over(Window.partitionBy("_range").orderBy(*bnames).rowsBetween(*before))
+    return (table.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(ranges, "_range")
+            .withColumn("_offset", F.col("_range_offset") + F.col("_inside"))
+            .drop("_range", "_range_offset", "_inside"))
 
 
 def carry_forward(df: DataFrame, keys, order, buckets: dict, marker: Column, value: Column,

@@ -31,7 +31,6 @@ from ahuflow.operators.series import (
     split_label,
     step_bucket,
 )
-from ahuflow.session import durable
 
 STUDY_FIRST_DAY = "2021-07-30"
 STUDY_LAST_DAY = "2021-09-17"
@@ -104,7 +103,7 @@ def labelled_field(aligned: DataFrame, lead_rows: int = LEAD_ROWS, test_size=FIE
     count; traces use them to pick the head of the test tail without another window.
     """
     ranked = series_ordinal(aligned, ["asset_id"], ["ts"], day_bucket("ts"),
-                            lead_col="sat", lead_rows=lead_rows, lead_cols=["ts"], materialize=True)
+                            lead_col="sat", lead_rows=lead_rows, lead_cols=["ts"])
     n_lab = F.greatest(F.col("_n") - F.lit(lead_rows), F.lit(0))
     out = (ranked.where(F.col("_lead").isNotNull())
            .withColumnRenamed("_lead", "label").withColumnRenamed("_lead_ts", "label_ts")
@@ -132,12 +131,11 @@ def prepare_field(sensors: DataFrame, controls: DataFrame, sheet: str, ranges: F
                   extra=()):
     """The scaled, labelled and split field table of one control sheet.
 
-    With ``ranges=None`` the ranges are fitted on the labelled rows (which are checkpointed
-    first, so the fit and the output share one computation).  Returns ``(table, ranges)``.
+    With ``ranges=None`` the ranges are fitted on the labelled rows in a pass of their own.
+    Returns ``(table, ranges)``.
     """
     labelled = labelled_field(aligned_field(sensors, controls, sheet, first_day, last_day, extra))
     if ranges is None:
-        labelled = durable(labelled)
         ranges = fit_field_ranges(labelled)
     out = scale_field(labelled, ranges)
     cols = FIELD_COLUMNS + list(extra) + (["_pos", "_n"] if keep_helpers else [])
@@ -184,7 +182,6 @@ def prepare_source(runs: DataFrame, ranges: FieldRanges | None = None, test_size
     """
     h = harmonise_source(runs)
     if ranges is None:
-        h = durable(h)
         ranges = fit_source_ranges(h)
     ranked = series_ordinal(h, [], ["run_id", "step"], step_bucket("run_id", "step"))
     out = minmax_transform(ranked, ranges.inputs, FEATURES)

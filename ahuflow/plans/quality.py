@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ahuflow.functions.columns import micros_between, nan_to_null, round_minute
-from ahuflow.operators.joins import join_small
 from ahuflow.operators.series import day_bucket, series_ordinal
 from ahuflow.plans.prepare import aligned_field, labelled_field
 from ahuflow.plans.scoring import full_prepared, stored_field_ranges
@@ -21,7 +20,6 @@ from ahuflow.session import durable
 from ahuflow.sources.tables import read_table
 
 SENSOR_CHANNELS = ["oat", "oah", "sat"]
-MAX_SHEETS = 1_000
 
 
 def _whole_seconds(start, end) -> F.Column:
@@ -75,8 +73,7 @@ def sensor_minutes_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run of missing minutes between two logged minutes of an asset."""
     minutes = sensor_minutes_distinct(spark, base_dir)
-    nxt = series_ordinal(minutes, ["asset_id"], ["minute"], day_bucket("minute"), lead_col="minute", lead_rows=1,
-                         materialize=True)
+    nxt = series_ordinal(minutes, ["asset_id"], ["minute"], day_bucket("minute"), lead_col="minute", lead_rows=1)
     gap = (micros_between(F.col("minute"), F.col("_lead")) / F.lit(60_000_000)).cast("long")
     return (nxt.where(F.col("_lead").isNotNull() & (gap > 1))
             .select("asset_id",
@@ -90,19 +87,11 @@ def control_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     minutes = durable(sensor_minutes_distinct(spark, base_dir))
     controls = read_table(spark, base_dir, "control_log").select("asset_id", "sheet", F.col("ts").alias("minute"))
     controls = controls.distinct()
-    sheets = [r.sheet for r in controls.select("sheet").distinct().limit(MAX_SHEETS + 1).collect()]
-    if len(sheets) > MAX_SHEETS:
-        raise ValueError(f"more than {MAX_SHEETS} control sheets")
     per_asset = minutes.groupBy("asset_id").agg(F.count(F.lit(1)).alias("minutes"))
     matched = minutes.join(controls, ["asset_id", "minute"]).groupBy("asset_id", "sheet").agg(
         F.count(F.lit(1)).alias("matched"))
-    grid = None
-    for sh in sorted(s for s in sheets if s is not None):
-        part = per_asset.withColumn("sheet", F.lit(sh))
-        grid = part if grid is None else grid.unionByName(part)
-    if grid is None:
-        return per_asset.select("asset_id", F.lit(None).cast("string").alias("sheet"), "minutes",
-                                F.lit(0).cast("long").alias("matched"), F.lit(0.0).alias("rate")).limit(0)
+    sheets = controls.agg(F.collect_set("sheet")).scalar()
+    grid = per_asset.withColumn("sheet", F.explode(sheets))
     out = grid.join(matched, ["asset_id", "sheet"], "left").withColumn("matched", F.coalesce("matched", F.lit(0)))
     return out.select("asset_id", "sheet", "minutes", F.col("matched").cast("long").alias("matched"),
                       (F.col("matched") / F.col("minutes")).alias("rate"))
@@ -134,7 +123,7 @@ def source_action_mix(spark: SparkSession, base_dir: str) -> DataFrame:
                                          F.struct(units.alias("units"), nan_to_null("fan").cast("int").alias("fan")))
                         .alias("_key"))
     acts = actions.select(F.struct("units", "fan").alias("_key"), "action_id")
-    mapped = join_small(keyed, acts, "_key", "left")
+    mapped = keyed.join(acts, "_key", "left")
     counts = mapped.groupBy("run_id", "action_id").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("run_id").agg(F.sum("n").alias("_rows"))
     return counts.join(totals, "run_id").select("run_id", "action_id", "n", (F.col("n") / F.col("_rows")).alias("share"))

@@ -10,8 +10,6 @@ def plan(df) -> str:
 
 
 def test_prepared_scan_is_pruned_and_filtered(spark, sf001):
-    # The prepared table is checkpointed after its series windows, so the scan shows in
-    # the plan of the aligned rows that feed them.
     aligned = aligned_field(read_table(spark, sf001, "sensor_log"), read_table(spark, sf001, "control_log"), "origin")
     text = plan(aligned)
     sensor_scans = [line for line in text.splitlines() if "sensor_log" in line and "FileScan" in line]
@@ -36,3 +34,7 @@ def test_series_windows_are_bucketed(spark, sf001):
 
 def test_scoring_uses_arrow_batches(spark, sf001):
     assert "ArrowEvalPython" in plan(scoring.scorecard(spark, sf001))
+
+
+def test_leads_read_the_sensor_log_twice(spark, sf001):
+    assert 1 <= plan(basics.lead_target_table(spark, sf001)).count("FileScan parquet") <= 2
