@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ahuflow.functions.columns import nan_to_null, rescale_channel, round_minute, sum_channels
+from ahuflow.functions.columns import rescale_channel, round_minute, sum_channels
 from ahuflow.operators.scaling import Ranges, minmax_fit, minmax_transform
 from ahuflow.operators.series import (
     clean_channels,
