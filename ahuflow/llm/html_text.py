@@ -23,6 +23,8 @@ HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe",
           "datalist"}
 #: Elements whose content is text up to their own end tag.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes", "xmp"}
+#: Elements that a head can hold; any other one starts the body, as text does.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a start tag closes, and the elements that it does not look beyond.
 CELLS, ROWS, GROUPS = {"td", "th"}, {"tr"}, {"thead", "tbody", "tfoot", "caption", "colgroup"}
@@ -142,11 +144,17 @@ class Page:
         self.flows, self.tables = [Flow()], []
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and unescape(text).strip("\t\n\f\r "):
+            self.pop()
         top = self.open[-1]
         if not top.unseen and text:
             self.flows[-1].add(unescape(text) if "&" in text else text, top.kept)
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return
+            self.pop()
         given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes.strip(" /") else {}
         if tag in BLOCKS and tag not in ("option", "optgroup"):
             self.close({"p"}, CELLS | {"button", "caption"})

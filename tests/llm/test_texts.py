@@ -33,6 +33,14 @@ def test_broken_pages(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<head><title>T</title><body><p>text", "text"), ("<html><head><meta charset=utf-8><link href=x>\n<p>a<p>b", "a\n\nb"),
+    ("<head><style>p {}</style> bare <b>text</b>", "bare text"), ("<head><html><head><title>T</title></head>a", "a"),
+    ("<head><template><p>no</p></template><script>no</script></head><body>a", "a"), ("<head>\n<img alt=picture>", "picture")])
+def test_head_without_end_tag(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_pages_table(spark, odd_docs, no_docs):
     pages = html_text.extract(odd_docs, "doc_id", "text")
     assert pages.columns == ["page_id", "text"] and pages.count() == len(ODD)
