@@ -27,6 +27,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 over several lines, indented or not; the last line may be short.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]{16,}+)*+"
+                      r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)?+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
 Span = tuple[str, int, int]
 
@@ -82,26 +86,62 @@ def _unpack(raw: bytes) -> bytes | None:
         return None
 
 
+def _opened(code: str) -> str | None:
+    """The text that base64 holds, compressed any number of times or not at all."""
+    code = code.rstrip("=").replace("-", "+").replace("_", "/")
+    if len(code) % 4 == 1:
+        return None
+    try:
+        raw: bytes | None = base64.b64decode(code + "=" * (-len(code) % 4))
+    except binascii.Error:
+        return None
+    met = set()
+    while (inner := _unpack(raw)) is not None and (mark := hashlib.sha256(inner).digest()) not in met:
+        met.add(mark)
+        raw = inner
+    try:
+        plain = raw.decode()
+    except UnicodeDecodeError:
+        return None
+    return plain if all(c.isprintable() or c.isspace() for c in plain) else None
+
+
+def _joined(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    """What wrapped base64 holds, where a word before or after it may look like one of its lines."""
+    def opened(first: int, last: int) -> tuple[str, int, int] | None:
+        if last - first < 2:
+            return None
+        plain = _opened("".join(text[a:b] for a, b in lines[first:last]))
+        return None if plain is None else (plain, lines[first][0], lines[last - 1][1])
+
+    n = len(lines)
+    found = opened(0, n) or opened(0, n - 1) or opened(1, n) or opened(1, n - 1)
+    if found:
+        yield found
+        return
+    # Other data stands next to it: lines of one width and a shorter last one belong together.
+    at = 0
+    while at < n:
+        width, end = lines[at][1] - lines[at][0], at + 1
+        while end < n and lines[end][1] - lines[end][0] == width:
+            end += 1
+        shorter = end < n and lines[end][1] - lines[end][0] < width
+        found = shorter and opened(at, end + 1) or opened(at, end)
+        if found:
+            yield found
+        at = end
+
+
 def _packed(text: str) -> Iterator[tuple[str, int, int]]:
-    """Texts that base64 stretches hold, compressed any number of times or not at all."""
+    """Texts that base64 holds, each line by itself and wrapped lines as one."""
     for m in _BASE64.finditer(text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(code) % 4 == 1:
-            continue
-        try:
-            raw: bytes | None = base64.b64decode(code + "=" * (-len(code) % 4))
-        except binascii.Error:
-            continue
-        met = set()
-        while (inner := _unpack(raw)) is not None and (mark := hashlib.sha256(inner).digest()) not in met:
-            met.add(mark)
-            raw = inner
-        try:
-            plain = raw.decode()
-        except UnicodeDecodeError:
-            continue
-        if all(c.isprintable() or c.isspace() for c in plain):
+        plain = _opened(m[0])
+        if plain is not None:
             yield plain, *m.span()
+    if "\n" in text:
+        for m in _WRAPPED.finditer(text):
+            if "\n" in m[0]:
+                yield from _joined(text, [line.span() for line in _LINE.finditer(text, *m.span())])
 
 
 def secrets(text: str | None) -> list[Span]:
@@ -110,7 +150,8 @@ def secrets(text: str | None) -> list[Span]:
     Every layer is searched, then its escapes and base64 stretches are opened and become
     layers themselves, until nothing new comes to light.  A layer that was met before is
     left alone, so data that unfolds to itself ends.  Spans are places in the outer text:
-    an escaped secret keeps its own, one from packed data has that of the data.
+    an escaped secret keeps its own, one from packed data has that of the data, over all
+    its lines where it is wrapped.
     """
     text = text or ""
     found: set[Span] = set()

@@ -136,6 +136,16 @@ def test_secrets_under_many_layers():
     assert all(0 <= a < b <= len(text) for _, a, b in secret_scan.secrets(text))
 
 
+@pytest.mark.parametrize("before,after", [("", ""), ("see ", "\n"), ("the file\n", "\nthanks, all"), ("-----BEGIN CERTIFICATE-----\n", "\n-----END")])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    "])
+def test_secrets_in_wrapped_base64(before, after, end):
+    noise = random.Random(4).randbytes(300).hex(" ")
+    for packed in (gzip.compress(f"{noise} {KEY}".encode(), mtime=0), b"x" * 50 + b" " + ASSIGNED.encode() + b" y" * 40):
+        wrapped = base64.encodebytes(packed + b"\n" * (1 - len(packed) % 3)).decode().strip().replace("\n", end)
+        found = secret_scan.secrets(before + wrapped + after)
+        assert {(a, b) for _, a, b in found} >= {(len(before), len(before + wrapped))}
+
+
 def test_secrets_table(odd_docs, no_docs):
     assert secret_scan.scan(odd_docs).count() == len(ODD) and secret_scan.scan(no_docs).count() == 0
 
