@@ -8,9 +8,10 @@ import bz2
 import hashlib
 import lzma
 import re
+import string
 import zlib
-from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -18,8 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
-#: Bytes that one compressed layer may unfold to; what unfolds further is an attack, not text.
-UNFOLDED = 64 << 20
+#: Size of the pieces in which packed data is unfolded and searched, so a layer may be larger than memory.
+PIECE = 4 << 20
+#: Characters that a piece repeats of the one before; an encoded stretch at its end is repeated from its start.
+OVERLAP = 1 << 12
+#: Longest encoded stretch that is kept whole between pieces.
+STRETCH = 64 << 20
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -30,6 +35,10 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 over several lines, indented or not; the last line may be short.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]{16,}+)*+"
                       r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)?+={0,2}")
+#: What the start of an encoded stretch at the end of a text looks like from behind.
+_UNFINISHED = re.compile(r"(?:[A-Za-z0-9+/=_%\\-]++|\0(?!\0)|[ \t]*+\n\r?[ \t]*+)*+")
+_UTF16 = re.compile(r"(?:[\x01-\x7f]\0){6,}")
+_PRINTABLE = string.printable.encode() + b"\0"
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
 Span = tuple[str, int, int]
@@ -72,53 +81,117 @@ def _unescape(text: str) -> tuple[str, list[int]] | None:
     return "".join(parts) + text[done:], [*origin, *range(done, len(text) + 1)]
 
 
-def _unpack(raw: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data, or nothing if it is none or unfolds too far."""
+def _decompressor(data: bytes):
+    """What opens the gzip, zlib, bzip2 or xz data that starts here, or nothing if it is none."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
+        return zlib.decompressobj(47)
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _unfold(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of all compressed members in a row, then the data that follows them as it is."""
+    data = b""
+    while True:
+        while len(data) < 6 and (more := next(chunks, b"")):
+            data += more
+        member, fed, shown = _decompressor(data), data, False
+        while member and not member.eof:
+            try:
+                plain = member.decompress(data, PIECE)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                member = None
+                break
+            if plain:
+                yield plain
+                fed, shown = b"", True
+            data = getattr(member, "unconsumed_tail", b"")
+            if len(plain) < PIECE and not member.eof:
+                data = next(chunks, b"")
+                if not data:
+                    return
+                fed += b"" if shown else data
+        if member is None:
+            # Text may begin like compressed data; what has shown nothing is passed on.
+            if fed:
+                yield fed
+            yield from chunks
+            return
+        data = member.unused_data
+
+
+def _head(chunks: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    """The first piece of the data, and the rest."""
+    parts, size = [], 0
+    for chunk in chunks:
+        parts.append(chunk)
+        size += len(chunk)
+        if size >= PIECE:
+            return b"".join(parts), chunks
+    return b"".join(parts), iter(())
+
+
+def _is_text(data: bytes, strict: bool) -> bool:
     try:
-        if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2], "big") % 31 == 0:
-            opened = zlib.decompressobj(47)
-            plain = opened.decompress(raw, UNFOLDED)
-            return None if opened.unconsumed_tail else plain
-        opened = bz2.BZ2Decompressor() if raw[:3] == b"BZh" else lzma.LZMADecompressor() if raw[:6] == b"\xfd7zXZ\x00" else None
-        plain = opened.decompress(raw, UNFOLDED) if opened else None
-        return plain if opened and opened.eof else None
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
+        data.decode()
+        return True
+    except UnicodeDecodeError:
+        return not strict and 4 * len(data.translate(None, _PRINTABLE)) <= len(data)
+
 
+def _pieces(chunks: Iterator[bytes]) -> Iterator[str]:
+    """The data as texts that overlap, so that each secret and encoded stretch is whole in one.
+
+    All that is sought is ASCII, so any text is read byte by byte; UTF-16 loses its zero bytes.
+    """
+    def readable(text: str) -> str:
+        return _UTF16.sub(lambda m: m[0].replace("\0", ""), text) if "\0" in text else text
 
-def _opened(code: str) -> str | None:
-    """The text that base64 holds, compressed any number of times or not at all."""
+    text = ""
+    for chunk in chunks:
+        text += chunk.decode("latin-1")
+        if len(text) >= PIECE:
+            again = max(OVERLAP, _UNFINISHED.match(text[::-1]).end())
+            if again <= len(text) // 2 or len(text) >= STRETCH:
+                yield readable(text)
+                text = text[-again if again <= len(text) // 2 else -OVERLAP:]
+    yield readable(text)
+
+
+def _opened(code: str, strict: bool = False) -> Iterator[str] | None:
+    """The text that base64 holds, compressed any number of times or not at all, in pieces.
+
+    Compressed data is always read; other data only if it is text, in UTF-8 if ``strict``.
+    """
     code = code.rstrip("=").replace("-", "+").replace("_", "/")
     if len(code) % 4 == 1:
         return None
     try:
-        raw: bytes | None = base64.b64decode(code + "=" * (-len(code) % 4))
+        head = base64.b64decode(code + "=" * (-len(code) % 4))
     except binascii.Error:
         return None
-    met = set()
-    while (inner := _unpack(raw)) is not None and (mark := hashlib.sha256(inner).digest()) not in met:
+    packed, rest, met = head, iter(()), set()
+    # Data that unfolds to itself ends when its beginning comes back.
+    while _decompressor(head) and (mark := hashlib.sha256(head).digest()) not in met:
         met.add(mark)
-        raw = inner
-    try:
-        plain = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    return plain if all(c.isprintable() or c.isspace() for c in plain) else None
+        head, rest = _head(_unfold(chain([head], rest)))
+    return _pieces(chain([head], rest)) if head != packed or _is_text(head, strict) else None
 
 
 def _joined(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
     """What wrapped base64 holds, where a word before or after it may look like one of its lines."""
-    def opened(first: int, last: int) -> tuple[str, int, int] | None:
+    def opened(first: int, last: int) -> tuple[Iterator[str], int, int] | None:
         if last - first < 2:
             return None
-        plain = _opened("".join(text[a:b] for a, b in lines[first:last]))
+        plain = _opened("".join(text[a:b] for a, b in lines[first:last]), strict)
         return None if plain is None else (plain, lines[first][0], lines[last - 1][1])
 
     n = len(lines)
-    found = opened(0, n) or opened(0, n - 1) or opened(1, n) or opened(1, n - 1)
-    if found:
-        yield found
-        return
+    ways = ((0, n), (0, n - 1), (1, n), (1, n - 1))
+    for strict in (True, False):
+        for way in ways:
+            if found := opened(*way):
+                yield from ((plain, *found[1:]) for plain in found[0])
+                return
     # Other data stands next to it: lines of one width and a shorter last one belong together.
     at = 0
     while at < n:
@@ -126,17 +199,15 @@ def _joined(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, int,
         while end < n and lines[end][1] - lines[end][0] == width:
             end += 1
         shorter = end < n and lines[end][1] - lines[end][0] < width
-        found = shorter and opened(at, end + 1) or opened(at, end)
-        if found:
-            yield found
+        if found := shorter and opened(at, end + 1) or opened(at, end):
+            yield from ((plain, *found[1:]) for plain in found[0])
         at = end
 
 
 def _packed(text: str) -> Iterator[tuple[str, int, int]]:
     """Texts that base64 holds, each line by itself and wrapped lines as one."""
     for m in _BASE64.finditer(text):
-        plain = _opened(m[0])
-        if plain is not None:
+        for plain in _opened(m[0]) or ():
             yield plain, *m.span()
     if "\n" in text:
         for m in _WRAPPED.finditer(text):
@@ -155,23 +226,31 @@ def secrets(text: str | None) -> list[Span]:
     """
     text = text or ""
     found: set[Span] = set()
-    work = deque([(text, None, None)])
+
+    def outer(start: int, end: int, origin: list[int] | None, whole: tuple[int, int] | None) -> tuple[int, int]:
+        return whole or ((origin[start], origin[end]) if origin else (start, end))
+
+    def inner(layer: str, *place) -> Iterator[tuple]:
+        return ((plain, None, outer(a, b, *place)) for plain, a, b in _packed(layer))
+
+    # Layers are opened one at a time, so no more than a piece of each depth is in memory.
+    work = [iter([(text, None, None)])]
     met = set()
     while work:
-        layer, origin, whole = work.popleft()
+        layer, origin, whole = next(work[-1], (None, None, None))
+        if layer is None:
+            work.pop()
+            continue
         mark = (whole, hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest()) if origin or whole else whole
         if mark in met:
             continue
         met.add(mark)
 
-        def outer(start: int, end: int) -> tuple[int, int]:
-            return whole or ((origin[start], origin[end]) if origin else (start, end))
-
-        found.update((kind, *outer(a, b)) for kind, a, b in open_secrets(layer))
+        found.update((kind, *outer(a, b, origin, whole)) for kind, a, b in open_secrets(layer))
         plain = _unescape(layer) if "%" in layer or "\\u" in layer else None
         if plain:
-            work.append((plain[0], None if whole else [origin[i] for i in plain[1]] if origin else plain[1], whole))
-        work.extend((inner, None, outer(a, b)) for inner, a, b in _packed(layer))
+            work.append(iter([(plain[0], None if whole else [origin[i] for i in plain[1]] if origin else plain[1], whole)]))
+        work.append(inner(layer, origin, whole))
     return sorted(found, key=_order)
 
 

@@ -1,7 +1,9 @@
 """Operators that read one text at a time."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
 import zlib
@@ -146,6 +148,27 @@ def test_secrets_in_wrapped_base64(before, after, end):
         assert {(a, b) for _, a, b in found} >= {(len(before), len(before + wrapped))}
 
 
+@pytest.mark.parametrize("layer", [
+    *(f"{c} {ASSIGNED} and more".encode() for c in "\ufeff\u200d\u00ad\0"), f"für {ASSIGNED}".encode("latin-1"), ASSIGNED.encode("utf-16"),
+    ASSIGNED.encode("utf-16-le"), *(pack(b"first member ") + pack(ASSIGNED.encode()) for pack in (gzip.compress, bz2.compress, lzma.compress)),
+    gzip.compress(b"\xff\xfe\xfd" * 9) + zlib.compress(ASSIGNED.encode()), gzip.compress(b"first") + b" " + ASSIGNED.encode(),
+    gzip.compress(bz2.compress(b"\x80\0" * 99 + ASSIGNED.encode())), b"x^2 " + ASSIGNED.encode()])
+def test_no_packed_layer_is_dropped(layer):
+    code = base64.b64encode(layer).decode()
+    assert secret_scan.secrets(f"a {code} b") == [("assign", 2, 2 + len(code))]
+
+
+def test_layers_larger_than_a_piece(monkeypatch):
+    code = base64.b64encode(gzip.compress(bytes(70 << 20) + ASSIGNED.encode())).decode()
+    assert secret_scan.secrets(code) == [("assign", 0, len(code))]
+    monkeypatch.setattr(secret_scan, "PIECE", 1 << 14)
+    rng = random.Random(6)
+    for size in range(0, 1 << 14, 1500):
+        inner = base64.encodebytes(gzip.compress(rng.randbytes(5000) + KEY.encode())).decode()
+        code = base64.b64encode(gzip.compress(gzip.compress(("word, " * 9000 + "x" * size + "\n" + inner + ", word" * 9000).encode()))).decode()
+        assert secret_scan.secrets(code) == [("access", 0, len(code))]
+
+
 def test_secrets_table(odd_docs, no_docs):
     assert secret_scan.scan(odd_docs).count() == len(ODD) and secret_scan.scan(no_docs).count() == 0
 
