@@ -32,10 +32,27 @@ SYLLABLES = {"latin": "ba ber dan del fan gor hal kin lan mar nor pel ros sten t
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _IP = r"(?<![A-Za-z0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[A-Za-z0-9])"
 _CARD = r"(?<![A-Za-z0-9+])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])"
+#: Country codes, the longer ones last.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[035789]|9[679])[0-9])"
+
+
+def _digits(least: int, most: int) -> str:
+    """So many further digits in any grouping."""
+    return rf"(?:[   ./()-]{{0,3}}[0-9]){{{least},{most}}}"
+
+
+#: After a country code a number has its country's count of digits; an area's leading 0 may stand in brackets.
+_ABROAD = (r"(?<![A-Za-z0-9+])(?:\+|00[ ]?)(?:[17]" + _digits(10, 10) + r"|(?:33|34)(?: ?\(0\))?" + _digits(9, 9)
+           + r"|44(?: ?\(0\))?" + _digits(9, 10) + r"|49(?: ?\(0\))?" + _digits(6, 11)
+           + rf"|(?![17]|3[34]|4[49]){_COUNTRY}" + _digits(6, 12) + r")(?![A-Za-z0-9])")
+#: British, French and German numbers start with 0, Spanish ones have nine digits; dates and fractions are neither.
+_HOME = (r"(?<![A-Za-z0-9+(])(?<![0-9][.,])(?![0-9]{2}[./-][0-9]{2}[./-][0-9]{4}(?![0-9]))(?:\(?0[1-9]" + _digits(7, 10)
+         + r"|[6-9][0-9](?:[0-9]{7}|[0-9]([ .-])[0-9]{3}\1[0-9]{3}|[0-9]([ .-])[0-9]{2}\2[0-9]{2}\2[0-9]{2}"
+         r"|([ .-])[0-9]{3}\3[0-9]{2}\3[0-9]{2}))(?![.,]?[0-9])(?![A-Za-z])")
 _PHONE = (r"(?<![A-Za-z0-9+(])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
           r"(?![A-Za-z0-9])")
 _NAME = (rf"(?<!\p{{L}})(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?")
-PATTERN = "|".join((_EMAIL, _IP, _CARD, _PHONE, _NAME))
+PATTERN = "|".join((_EMAIL, _IP, _ABROAD, _CARD, _PHONE, _HOME, _NAME))
 
 
 def _kind(found: Column) -> Column:
@@ -46,13 +63,14 @@ def _kind(found: Column) -> Column:
     script = F.when(found.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     return (F.when(found.contains("@"), "email").when(found.rlike(r"^\p{L}"), F.concat(F.lit("name-"), script, F.lit("-"), gender))
             .when(found.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "ip")
-            .when(found.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card").otherwise("phone"))
+            .when(found.rlike(r"^(?!00 ?[1-9])\d(?:[ -]?\d){12,18}$"), "card").otherwise("phone"))
 
 
 def _value(found: Column, kind: Column) -> Column:
     """What the mentions of one entity have in common."""
     return (F.when(kind.isin("email", "ip"), F.lower(found))
             .when(kind.startswith("name"), F.lower(F.regexp_replace(found, r"^\S+ ", "")))
+            .when(kind == "phone", F.regexp_replace(F.regexp_replace(found, r"^00 ?(?=[1-9])|\(0\)", "+"), r"(?!^\+)\D", ""))
             .otherwise(F.regexp_replace(found, r"\D", "")))
 
 
@@ -101,8 +119,8 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     drawn = _recoded(body, seed, 1)
     valid = _check_digit(body) == F.right(value, F.lit(1))
     card = F.concat(drawn, F.when(valid, _check_digit(drawn)).otherwise(_draw(seed, F.lit(99), 10).cast("string")))
-    # The last ten digits are the subscriber's; area and exchange codes never start with 0 or 1.
-    own = F.length(value) - 10
+    # The country code stays, or what marks a number as national; area and exchange codes never start with 0 or 1.
+    own = F.length(F.regexp_extract(value, rf"^(?:\+{_COUNTRY}|0|[6-9](?=[0-9]{{8}}$))", 0))
     phone = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(i < own, c).when(
         (i == own) | (i == own + 3), (2 + _draw(seed, i, 8)).cast("string")).otherwise(_draw(seed, i, 10).cast("string"))), "")
     result = F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone)
@@ -117,9 +135,13 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
 
 def _fitted(found: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the form of one mention: its punctuation, case and title."""
-    shape = F.split(F.regexp_replace(found, r"\d", "0"), "0", -1)
-    digits = F.split(surrogate, "")
-    filled = F.array_join(F.zip_with(shape, digits, lambda s, d: F.concat(s, F.coalesce(d, F.lit("")))), "")
+    # What a number has besides its digits is kept: 00 for + and an area's 0 in brackets.
+    abroad = F.when(kind == "phone", F.regexp_extract(found, r"^00 ?(?=[1-9])", 0)).otherwise("")
+    body = F.regexp_replace(F.substr(found, F.length(abroad) + 1), r"\(0\)", "(\x01)")
+    shape = F.split(F.regexp_replace(body, r"\d", "0"), "0", -1)
+    digits = F.split(F.ltrim(surrogate, F.lit("+")), "")
+    filled = F.concat(abroad, F.translate(F.array_join(
+        F.zip_with(shape, digits, lambda s, d: F.concat(s, F.coalesce(d, F.lit("")))), ""), "\x01", "0"))
     return (F.when(kind.isin("card", "phone"), filled)
             .when(kind.startswith("name"), F.concat(F.regexp_extract(found, r"^\S+ ", 0), F.initcap(surrogate)))
             .when((found == F.upper(found)) & (found != F.lower(found)), F.upper(surrogate)).otherwise(surrogate))

@@ -6,6 +6,7 @@ import gzip
 import lzma
 import os
 import random
+import re
 import zlib
 from urllib.parse import quote
 
@@ -256,6 +257,21 @@ def test_surrogates(spark, odd_docs, no_docs):
     assert surrogates.pseudonymize(no_docs, "k").count() == 0
 
 
+def test_phone_numbers_of_several_countries(spark):
+    # The numbers are made up for this test.
+    numbers = ["+44 20 7946 0958", "0044 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+49 30 1234567", "+351 21 123 4567",
+               "020 7946 0958", "(020) 7946 0958", "01 23 45 67 89", "01.23.45.67.89", "030/1234567", "0171 1234567", "912 345 678", "91 234 56 78",
+               "612345678", "(212) 555-0199"]
+    others = ["01.02.2024 10:30", "0.612345678", "2024-01-02", "1234", "12 345 678", "3.01234567890"]
+    docs = spark.createDataFrame([(i, f"call {n}, now") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    new = [r.text[5:-5] for r in surrogates.pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    assert new[len(numbers):] == others
+    for old, own in zip(numbers, new):
+        assert own != old and re.sub(r"\d", "0", own) == re.sub(r"\d", "0", old)
+    assert [n[:3] for n in new[:6]] == ["+44", "004", "+44", "+33", "+49", "+35"]
+    assert len({re.sub(r"^00|\(0\)|\D", "", n) for n in new[:3]}) == 1
+
+
 def test_surrogates_never_clash(spark):
     names = spark.range(4000).select(F.lit("name-latin-m").alias("kind"), F.concat(F.lit("p"), "id").alias("value"))
     got = surrogates.assign(names, "k")
