@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ahuflow.llm import bpe, decontaminate, html_text, language, secret_scan, simhash, surrogates, token_shards, toxicity, vectors
+from ahuflow.llm import bpe, decontaminate, html_text, language, quality, secret_scan, simhash, surrogates, token_shards, toxicity, vectors
 from ahuflow.llm.tables import table
 from ahuflow.session import fresh_dir
 
@@ -68,6 +68,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and class of every document, learnt from good and unlabelled documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = quality.fit(docs.where(~held_out()), table(spark, folder, "labels").where(~held_out()))
+    return quality.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and its edits."""
     return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
