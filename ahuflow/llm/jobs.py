@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ahuflow.llm import bpe, decontaminate, html_text, language, quality, secret_scan, simhash, surrogates, token_shards, toxicity, vectors
+from ahuflow.llm import bpe, decontaminate, html_text, language, quality, search, secret_scan, simhash, surrogates, token_shards, toxicity, vectors
 from ahuflow.llm.tables import table
 from ahuflow.session import fresh_dir
 
@@ -81,6 +81,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     docs = table(spark, folder, "documents")
