@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ahuflow.llm import bpe, decontaminate, html_text, language, quality, search, secret_scan, simhash, surrogates, token_shards, toxicity, vectors
+from ahuflow.llm import bpe, decontaminate, html_text, language, phrases, quality, search, secret_scan, simhash, surrogates, token_shards, toxicity, vectors
 from ahuflow.llm.tables import table
 from ahuflow.session import fresh_dir
 
@@ -86,6 +86,11 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     docs = table(spark, folder, "documents")
