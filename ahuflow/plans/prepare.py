@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ahuflow.functions.columns import rescale_channel, round_minute, sum_channels
@@ -62,6 +62,13 @@ class FieldRanges:
         return self.label.only()
 
 
+def study_window(first_day: str, last_day: str) -> tuple[Column, Column]:
+    """The raw times, start included and end not, that round into the minutes of these days."""
+    half = F.expr("INTERVAL 30 SECONDS")
+    return (F.to_timestamp_ntz(F.lit(f"{first_day} 00:00:00")) - half,
+            F.to_timestamp_ntz(F.lit(f"{last_day} 00:00:00")) + F.expr("INTERVAL 1 DAY") - half)
+
+
 def sensor_minutes(sensors: DataFrame, first_day: str = STUDY_FIRST_DAY, last_day: str = STUDY_LAST_DAY,
                    extra=()) -> DataFrame:
     """One reading per (asset, minute) inside the window, channels with NaN as NULL.
@@ -71,8 +78,7 @@ def sensor_minutes(sensors: DataFrame, first_day: str = STUDY_FIRST_DAY, last_da
     into ``[first_day, last_day + 1 day)`` exactly when ``ts`` lies in that range moved
     half a minute earlier (a reading half a minute before a midnight rounds up to it).
     """
-    lo = F.to_timestamp_ntz(F.lit(f"{first_day} 00:00:00")) - F.expr("INTERVAL 30 SECONDS")
-    hi = F.to_timestamp_ntz(F.lit(f"{last_day} 00:00:00")) + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 30 SECONDS")
+    lo, hi = study_window(first_day, last_day)
     s = (sensors.select("reading_id", "asset_id", "ts", "oat", "oah", "sat", *extra)
          .where((F.col("ts") >= lo) & (F.col("ts") < hi)))
     s = clean_channels(s, ["oat", "oah", "sat"]).withColumn("minute", round_minute("ts"))
@@ -143,23 +149,37 @@ def prepare_field(sensors: DataFrame, controls: DataFrame, sheet: str, ranges: F
 
 
 def stage_counts(sensors: DataFrame, controls: DataFrame, sheet: str, first_day: str = STUDY_FIRST_DAY,
-                 last_day: str = STUDY_LAST_DAY) -> DataFrame:
-    """Rows surviving each preparation stage, as a ``(stage_order, stage, rows)`` table."""
-    raw = sensors.select("asset_id")
-    minutes = sensor_minutes(sensors, first_day, last_day)
-    c = control_sheet(controls, sheet, first_day, last_day)
-    joined = minutes.join(c.withColumnRenamed("ts", "minute"), ["asset_id", "minute"], "inner")
-    complete = joined.dropna(subset=["cdu", "fan", "oat", "oah", "sat"])
-    labelled = labelled_field(complete.select("asset_id", F.col("minute").alias("ts"), "cdu", "fan", "oat",
-                                              "oah", "sat"))
-    parts = [(1, "sensor_rows", raw), (2, "minutes_in_window", minutes), (3, "joined_to_controls", joined),
-             (4, "complete", complete), (5, "labelled", labelled)]
-    out = None
-    for order, name, frame in parts:
-        one = frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(order).alias("stage_order"),
-                                                                F.lit(name).alias("stage"), "rows")
-        out = one if out is None else out.unionByName(one)
-    return out
+                 last_day: str = STUDY_LAST_DAY, lead_rows: int = LEAD_ROWS) -> DataFrame:
+    """Rows kept and dropped at each preparation stage: ``(stage_order, stage, rows, dropped)``.
+
+    ``dropped`` counts the rows of the stage before that find no place in this one.  Repeated
+    control rows of one minute can make ``joined_to_controls`` larger than its source all
+    the same.  Both logs are counted per minute and meet once, so nothing is prepared again:
+    how many rows have a label follows from each asset's number of complete rows.
+    """
+    first, end = study_window(first_day, last_day)
+    inside = (F.col("ts") >= first) & (F.col("ts") < end)
+    complete = F.when(F.col("oat").isNotNull() & F.col("oah").isNotNull() & F.col("sat").isNotNull(), 1).otherwise(0)
+    minutes = (clean_channels(sensors.select("reading_id", "asset_id", "ts", "oat", "oah", "sat"), ["oat", "oah", "sat"])
+               .groupBy("asset_id", F.when(inside, round_minute("ts")).alias("minute"))
+               .agg(F.count("*").alias("readings"), F.min(F.struct("ts", "reading_id", complete.alias("complete"))).alias("kept")))
+    acts = (control_sheet(controls, sheet, first_day, last_day).groupBy("asset_id", F.col("ts").alias("minute"))
+            .agg(F.count("*").alias("acts"), F.count_if(F.col("cdu").isNotNull() & F.col("fan").isNotNull()).alias("full_acts")))
+    met = F.col("acts").isNotNull()
+    assets = (minutes.join(acts, ["asset_id", "minute"], "left").groupBy("asset_id").agg(
+        F.sum("readings").alias("all"), F.sum(F.when(F.col("minute").isNotNull(), F.col("readings"))).alias("window"),
+        F.count("minute").alias("minutes"), F.count_if(met).alias("matched"), F.sum("acts").alias("joined"),
+        F.sum(F.col("full_acts") * F.col("kept.complete")).alias("complete")))
+    labelled = F.greatest(F.coalesce("complete", F.lit(0)) - F.lit(lead_rows), F.lit(0))
+    totals = assets.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("all", "window", "minutes", "matched", "joined", "complete")],
+                        F.coalesce(F.sum(labelled), F.lit(0)).alias("labelled"))
+    stages = [("sensor_rows", "all", F.lit(0)), ("in_window", "window", F.col("all") - F.col("window")),
+              ("one_per_minute", "minutes", F.col("window") - F.col("minutes")),
+              ("joined_to_controls", "joined", F.col("minutes") - F.col("matched")),
+              ("complete", "complete", F.col("joined") - F.col("complete")), ("labelled", "labelled", F.col("complete") - F.col("labelled"))]
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), F.col(rows).alias("rows"), dropped.cast("long").alias("dropped"))
+        for i, (name, rows, dropped) in enumerate(stages, 1)])))
 
 
 def harmonise_source(runs: DataFrame) -> DataFrame:

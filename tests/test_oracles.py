@@ -2,7 +2,7 @@
 
 import pytest
 
-from ahuflow.plans import basics, ingest, profiles, quality, scoring, sql, study
+from ahuflow.plans import basics, comparisons, ingest, profiles, quality, scoring, sql, study
 from tests.conftest import assert_same_rows, duck, table_dirs
 
 CASES = [
@@ -60,6 +60,9 @@ CASES = [
     ("stored_ranges", ingest.scaler_store_roundtrip, ["scaler_name", "position", "column_name"], None),
     ("layer_changes", ingest.frozen_layer_check, ["layer"], None),
     ("prepared_field_deficient", study.prepare_field_deficient, ["asset_id", "ts"], None),
+    ("response_fidelity", comparisons.response_fidelity, ["model_name", "level"], None),
+    ("source_field_shift", comparisons.source_field_shift, ["channel", "level"], None),
+    ("action_response_sweep", comparisons.action_response_sweep, ["model_name", "action_id"], None),
     ("prepared_source", study.prepare_source_table, ["run_id", "step", "oat", "label"], None),
 ]
 
