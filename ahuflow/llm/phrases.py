@@ -238,6 +238,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         .join(parts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
     scored = cuts.withColumn("score", F.expr("(cast(a as decimal(20, 0)) * 2000000) div (l + r)")) \
         .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    ranked = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
-        .withColumn("rank", F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)")).where(F.col("rank") <= top)
+    # The best of 64 shares of a language first, so that no task ranks all phrases of a common language.
+    ranked = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.hash("phrase"), F.lit(64)).alias("share"))
+    for group in ("lang, share", "lang"):
+        rank = F.expr(f"row_number() over (partition by {group} order by score desc, a desc, phrase)")
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
