@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ahuflow.functions.columns import response_delta, snap_level
 from ahuflow.operators.distributions import distribution_gaps
 from ahuflow.operators.network import stack_predictions
+from ahuflow.operators.resampling import resampled_sums
 from ahuflow.plans.prepare import SCALED, FieldRanges, prepare_source
 from ahuflow.plans.scoring import attach_predictions, full_prepared, full_test_rows, stored_field_ranges, valid_networks
 from ahuflow.session import durable
@@ -117,3 +118,34 @@ def action_response_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     if len(actions) > MAX_ACTIONS:
         raise ValueError(f"more than {MAX_ACTIONS} actions to try")
     return sweep_actions(full_test_rows(spark, base_dir), valid_networks(spark, base_dir), actions, stored_field_ranges(spark, base_dir))
+
+
+def scorecard_intervals(spark: SparkSession, base_dir: str, resamples: int = 20_000, seed: int = 0) -> DataFrame:
+    """Each stored model's CV(RMSE) and NMBE, and the differences between models, with 95 % intervals.
+
+    Minutes of one day resemble each other, so whole asset days are resampled.  An interval of
+    a difference that excludes 0 tells a real lead from chance.
+    """
+    nets = valid_networks(spark, base_dir)
+    test = full_test_rows(spark, base_dir).select("asset_id", F.to_date("ts").alias("day"), "label", *SCALED)
+    scored = stack_predictions(attach_predictions(test, nets, stored_field_ranges(spark, base_dir)), list(nets),
+                               ["asset_id", "day", "label"], prefix="_p_", value_col="pred")
+    error = F.col("label") - F.col("pred")
+    days = durable(scored.where(error.isNotNull()).groupBy("asset_id", "day", "model_name").agg(
+        F.count("*").alias("n"), F.sum("label").alias("labels"), F.sum(error).alias("errors"), F.sum(error * error).alias("squares")))
+    sums = resampled_sums(days, ["asset_id", "day"], "asset_id", "model_name", ["n", "labels", "errors", "squares"], resamples, seed)
+
+    mean = F.try_divide("labels", "n")
+    scores = {"cv_rmse": 100 * F.try_divide(F.sqrt(F.try_divide("squares", "n")), mean),
+              "nmbe": 100 * F.try_divide("errors", mean * (F.col("n") - 1))}
+    long = durable(sums.select("resample", "blocks", "model_name", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), score.alias("score")) for name, score in scores.items()]))))
+    other = long.select("resample", "metric", F.col("model_name").alias("other_model"), F.col("score").alias("other_score"))
+    pairs = long.join(other, ["resample", "metric"]).where("model_name < other_model").withColumn("score", F.col("score") - F.col("other_score"))
+    every = long.withColumn("other_model", F.lit(None).cast("string")).unionByName(pairs.drop("other_score"))
+
+    drawn = "FILTER (WHERE resample > 0)"
+    return every.groupBy("metric", "model_name", "other_model").agg(
+        F.max("blocks").alias("days"), F.max(F.when(F.col("resample") == 0, F.col("score"))).alias("value"),
+        F.expr(f"percentile_disc(0.025) WITHIN GROUP (ORDER BY score) {drawn}").alias("low"),
+        F.expr(f"percentile_disc(0.975) WITHIN GROUP (ORDER BY score) {drawn}").alias("high"))

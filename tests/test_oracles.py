@@ -2,7 +2,7 @@
 
 import pytest
 
-from ahuflow.plans import basics, comparisons, ingest, profiles, quality, scoring, sql, study
+from ahuflow.plans import basics, comparisons, effects, ingest, profiles, quality, scoring, sql, study
 from tests.conftest import assert_same_rows, duck, table_dirs
 
 CASES = [
@@ -63,6 +63,9 @@ CASES = [
     ("response_fidelity", comparisons.response_fidelity, ["model_name", "level"], None),
     ("source_field_shift", comparisons.source_field_shift, ["channel", "level"], None),
     ("action_response_sweep", comparisons.action_response_sweep, ["model_name", "action_id"], None),
+    ("nearest_control", effects.align_nearest_control, ["reading_id"], None),
+    ("control_step_response", effects.control_step_response, ["from_level", "to_level", "minute"], None),
+    ("weather_adjusted_response", effects.weather_adjusted_response, ["level"], None),
     ("prepared_source", study.prepare_source_table, ["run_id", "step", "oat", "label"], None),
 ]
 
