@@ -1,24 +1,30 @@
 """Streaming scoring of labelled field rows with a stored network.
 
-A row can be scored once the reading ten surviving rows later exists.  Because a late
-reading can change which rows survive (and so which row is ten ahead), each
-micro-batch recomputes the labelled rows of the assets it touched from every reading
-received so far, scores them and overwrites those assets' partitions of the output.
-At any time the output holds one row per (asset, minute); once the stream has caught
-up it equals the batch preparation of the same readings.  Raw readings are kept per
-batch id and outputs are replaced per asset, so replaying a batch after a restart
-writes nothing twice.
+A row can be scored once the reading ten surviving rows later exists.  A late reading can
+change which rows survive, and so which row is ten ahead, but only for the ten rows before
+it.  Each micro-batch therefore looks up the tenth scored row before the earliest minute it
+touches, per asset, and prepares readings from there on.  What differs from the scores so
+far is appended under the batch's id: new rows, changed rows, and rows that no longer
+survive, which lose their label.  The work of a batch depends on how far back its late
+readings lie, not on the length of the history.
+
+Once the stream has caught up, the current scores equal the batch preparation of the same
+readings.  Every output belongs to its batch id, so a replayed batch replaces its own
+earlier attempt and a restart writes nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ahuflow.functions.columns import round_minute
 from ahuflow.operators.network import Network
-from ahuflow.plans.prepare import FieldRanges, prepare_field
+from ahuflow.plans.prepare import LEAD_ROWS, STUDY_FIRST_DAY, FieldRanges, prepare_field
 from ahuflow.plans.scoring import attach_predictions
 from ahuflow.session import durable
 from ahuflow.sources.tables import SENSOR_LOG
@@ -38,16 +44,60 @@ def score_rows(sensors: DataFrame, controls: DataFrame, network: Network, ranges
     return scored.select("asset_id", "ts", "label", F.col("_p_model").alias("pred"))
 
 
+def current_scores(log: DataFrame) -> DataFrame:
+    """The newest state of every scored row; rows that lost their label are gone."""
+    newest = log.groupBy("asset_id", "ts").agg(F.max_by(F.struct("label", "pred"), "batch_id").alias("s"))
+    return newest.where("s.label IS NOT NULL").select("asset_id", "ts", "s.label", "s.pred")
+
+
+def affected_from(touched: DataFrame, scores, lead_rows: int = LEAD_ROWS, first_day: str = STUDY_FIRST_DAY) -> DataFrame:
+    """``(asset_id, start)``: the first row of each asset whose label the touched minutes can change.
+
+    ``touched`` holds each asset's earliest touched minute as ``changed``; ``scores(since)``
+    returns the scored rows from a time on.  The search goes back a day, then further until
+    every asset has ``lead_rows`` earlier rows; where there are fewer, ``start`` is NULL.
+    """
+    n_assets, earliest = touched.agg(F.count("*"), F.min("changed")).first()
+    days = 1
+    while True:
+        since = earliest - timedelta(days=days)
+        before = scores(since).join(touched, "asset_id").where("ts < changed")
+        place = F.row_number().over(Window.partitionBy("asset_id").orderBy(F.desc("ts")))
+        starts = durable(before.select("asset_id", "ts", place.alias("place")).where(F.col("place") == lead_rows)
+                         .select("asset_id", F.col("ts").alias("start")))
+        if since < datetime.fromisoformat(first_day) or starts.count() == n_assets:
+            return touched.select("asset_id").join(starts, "asset_id", "left")
+        days *= 4
+
+
 def batch_handler(out_dir: str, controls: DataFrame, network: Network, ranges: FieldRanges):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, f"{out_dir}/raw", batch_id)
-        touched = durable(batch.select("asset_id").distinct())
-        raw = read_batches(spark, f"{out_dir}/raw", SENSOR_LOG).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        scored = score_rows(raw.join(touched, "asset_id", "left_semi"), controls.join(touched, "asset_id", "left_semi"),
-                            network, ranges)
-        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("asset_id").parquet(f"{out_dir}/scored"))
+        raw = read_batches(spark, f"{out_dir}/raw", SENSOR_LOG)
+        touched = durable(raw.where(F.col("batch_id") == batch_id).groupBy("asset_id").agg(F.min(round_minute("ts")).alias("changed")))
+        if touched.isEmpty():
+            return
+
+        def scores(since=None) -> DataFrame:
+            log = read_batches(spark, f"{out_dir}/scored", SCORED, before=batch_id)
+            return current_scores(log if since is None else log.where(F.col("ts") >= F.lit(since)))
+
+        starts = durable(affected_from(touched, scores))
+        first = starts.agg(F.when(F.count("start") == F.count("*"), F.min("start"))).first()[0]
+        # A reading up to half a minute before a minute rounds into it.
+        recent = raw.where(F.col("batch_id") <= batch_id).drop("batch_id")
+        if first is not None:
+            recent = recent.where(F.col("ts") >= F.lit(first - timedelta(seconds=30)))
+        after = F.col("start").isNull() | (round_minute("ts") >= F.col("start"))
+        new = score_rows(recent.join(starts, "asset_id").where(after).drop("start"),
+                         controls.join(starts, "asset_id", "left_semi"), network, ranges)
+        old = scores(first).join(starts, "asset_id").where(F.col("start").isNull() | (F.col("ts") >= F.col("start")))
+        old = old.select("asset_id", "ts", F.col("label").alias("old_label"), F.col("pred").alias("old_pred"))
+        # The last bits of a prediction depend on the rows it was computed with.
+        same = F.col("label").eqNullSafe(F.col("old_label")) & (F.abs(F.col("pred") - F.col("old_pred")) < 1e-9)
+        changed = new.join(old, ["asset_id", "ts"], "full").where(~F.coalesce(same, F.lit(False)))
+        write_batch(changed.select(*SCORED.fieldNames()), f"{out_dir}/scored", batch_id)
 
     return handle
 
@@ -68,10 +118,4 @@ def start_scoring(spark: SparkSession, source_dir: str, controls: DataFrame, net
 
 def scored_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows scored so far, one per (asset, minute)."""
-    try:
-        df = spark.read.schema(SCORED).parquet(f"{out_dir}/scored")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], SCORED)
-        raise
-    return df.select(*SCORED.fieldNames())
+    return current_scores(read_batches(spark, f"{out_dir}/scored", SCORED))
