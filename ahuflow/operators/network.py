@@ -207,6 +207,27 @@ def predict_columns(df: DataFrame, networks: dict, inputs, prefix: str = "_z_")
                          *[nan_to_null(F.col(f"_scores.{f}")).alias(prefix + n) for f, n in zip(fields, names)])
 
 
+def predict_swapped(df: DataFrame, networks: dict, pairs, inputs, out: str = "_swapped") -> DataFrame:
+    """Add ``out``, an array with one raw output for each ``(recipient, donor)`` of ``pairs``.
+
+    The recipient gives the hidden layers, the donor the output layer.  Every recipient's
+    hidden layers run once a batch, whatever the number of donors, and each network travels
+    to the tasks once.  A row with a NULL input gets NULLs.
+    """
+    pairs = list(pairs)
+    bodies = {name: Network(name, networks[name].layers[:-1]) for name, _ in pairs}
+    heads = {name: networks[name].layers[-1] for _, name in pairs}
+
+    @F.pandas_udf("array<double>")
+    def _score(*cols: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
+        hidden = {name: body.forward(x) for name, body in bodies.items()}
+        scores = [hidden[r] @ heads[d].kernel[:, 0] + heads[d].bias[0] for r, d in pairs]
+        return pd.Series(list(np.column_stack(scores))) if len(x) else pd.Series(dtype=object)
+
+    return df.withColumn(out, F.transform(_score(*[F.col(c) for c in inputs]), nan_to_null))
+
+
 def quoted(name: str) -> str:
     """A column name that may hold dots or back quotes, as Spark reads it."""
     return "`" + name.replace("`", "``") + "`"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ahuflow.functions.columns import minmax_scale, minmax_unscale, nan_to_null, round_minute
 from ahuflow.operators.metrics import cv_rmse, n_pairs, nmbe, regression_errors
-from ahuflow.operators.network import load_networks, predict_columns, quoted, stack_predictions
+from ahuflow.operators.network import load_networks, predict_columns, predict_swapped, quoted, stack_predictions
 from ahuflow.operators.series import holdout_count
 from ahuflow.plans.prepare import FEATURES, FIELD_TEST_SIZE, SCALED, FieldRanges, prepare_field
 from ahuflow.sources.tables import read_table
@@ -174,21 +174,13 @@ def swap_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ordered pair of distinct valid networks with matching output layers, swapped and scored."""
     ranges = stored_field_ranges(spark, base_dir)
     nets = valid_networks(spark, base_dir)
-    pairs = {}
-    for r_name, rec in nets.items():
-        for d_name, don in nets.items():
-            if r_name == d_name or len(rec.layers) != len(don.layers):
-                continue
-            a, b = rec.layers[-1], don.layers[-1]
-            if a.kernel.shape != b.kernel.shape or a.bias.shape != b.bias.shape:
-                continue
-            pairs[(r_name, d_name)] = rec.with_head_of(don, name=f"pair{len(pairs)}")
-    keyed = {net.name: net for net in pairs.values()}
-    scored = attach_predictions(reading_inputs(spark, base_dir, ranges), keyed, ranges)
+    pairs = [(r, d) for r, rec in nets.items() for d, don in nets.items()
+             if r != d and len(rec.layers) == len(don.layers) and rec.layers[-1].kernel.shape == don.layers[-1].kernel.shape]
+    rows = reading_inputs(spark, base_dir, ranges)
     if not pairs:
-        return scored.select("reading_id", F.lit(None).cast("string").alias("recipient"),
-                             F.lit(None).cast("string").alias("donor"),
-                             F.lit(None).cast("double").alias("pred")).where(F.lit(False))
-    rows = F.array(*[F.struct(F.lit(r).alias("recipient"), F.lit(d).alias("donor"), F.col(f"_p_{net.name}").alias("pred"))
-                     for (r, d), net in pairs.items()])
-    return scored.select("reading_id", F.inline(rows))
+        return rows.select("reading_id", F.lit(None).cast("string").alias("recipient"),
+                           F.lit(None).cast("string").alias("donor"), F.lit(None).cast("double").alias("pred")).where(F.lit(False))
+    names = F.array(*[F.struct(F.lit(r).alias("recipient"), F.lit(d).alias("donor")) for r, d in pairs])
+    lo, hi = ranges.label_bounds()
+    scored = predict_swapped(rows, nets, pairs, SCALED).select("reading_id", F.inline(F.arrays_zip(names.alias("pair"), F.col("_swapped").alias("z"))))
+    return scored.select("reading_id", "pair.recipient", "pair.donor", minmax_unscale("z", lo, hi).alias("pred"))

@@ -54,11 +54,11 @@ def affected_from(touched: DataFrame, scores, lead_rows: int = LEAD_ROWS, first_
     """``(asset_id, start)``: the first row of each asset whose label the touched minutes can change.
 
     ``touched`` holds each asset's earliest touched minute as ``changed``; ``scores(since)``
-    returns the scored rows from a time on.  The search goes back a day, then further until
+    returns the scored rows from a time on.  The search goes back two days, then further until
     every asset has ``lead_rows`` earlier rows; where there are fewer, ``start`` is NULL.
     """
     n_assets, earliest = touched.agg(F.count("*"), F.min("changed")).first()
-    days = 1
+    days = 2
     while True:
         since = earliest - timedelta(days=days)
         before = scores(since).join(touched, "asset_id").where("ts < changed")
