@@ -36,10 +36,17 @@ IMPLIED = {
 #: Widest column that later cells are aligned with; wider cells push theirs to the right.
 ALIGNED = 60
 
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+#: A quote opens a value right after an equals sign only; elsewhere it is a character like any other.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+#: What decides whether an element is shown, in a style attribute or a rule.
+_SHOWN = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)", re.I)
+#: Comments and blocks such as ``@media``, which may not apply to a reader's screen.
+_ASIDE = re.compile(r"/\*.*?\*/|@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\})", re.S)
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+#: Selectors of one element by its tag, class or id.
+_SELECTOR = re.compile(r"[a-z][a-z0-9]*|(?:[a-z][a-z0-9]*)?[.#][\w-]+", re.I)
 _SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
 
 
@@ -96,21 +103,41 @@ class Flow:
 
 @dataclass
 class Table:
-    """Rows of cells, each a text and the number of columns it spans."""
-
-    rows: list[list[tuple[str, int]]] = field(default_factory=list)
+    """Rows of cells, each a text and the number of columns and rows it spans."""
+
+    rows: list[list[tuple[str, int, int]]] = field(default_factory=list)
+    groups: set[int] = field(default_factory=set)
+
+    def placed(self) -> Iterator[list[tuple[str, int]]]:
+        """The rows with an empty cell wherever one from above reaches down, but not beyond its group of rows."""
+        taken: dict[int, int] = {}
+        for number, row in enumerate(self.rows):
+            if number in self.groups:
+                taken = {}
+            at, cells, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+            for text, span, down in row:
+                while at in taken:
+                    cells.append(("", 1))
+                    at += 1
+                cells.append((text, span))
+                if down > 1:
+                    below |= dict.fromkeys(range(at, at + span), down - 1)
+                at += span
+            taken = below
+            yield cells
 
     def lines(self) -> list[str]:
         """The rows with every column starting at one place."""
         widths: Counter[int] = Counter()
-        for row in self.rows:
+        rows = list(self.placed())
+        for row in rows:
             at = 0
             for text, span in row:
                 if span == 1:
                     widths[at] = max(widths[at], min(ALIGNED, max(map(_width, text.split("\n")))))
                 at += span
         found = []
-        for row in self.rows:
+        for row in rows:
             parts = [text.split("\n") for text, _ in row]
             for i in range(max(map(len, parts), default=0)):
                 at, line = 0, []
@@ -128,8 +155,15 @@ class Element:
     tag: str
     unseen: bool
     kept: bool
+    veiled: bool = False
     number: int | None = None
     span: int = 1
+    down: int = 1
+
+
+def _count(given: str | None, most: int) -> int:
+    """How many rows or columns an attribute names, one if none."""
+    return min(most, max(1, int(given))) if re.fullmatch(r"\d{1,9}", given or "") else 1
 
 
 class Page:
@@ -142,12 +176,32 @@ class Page:
         self.open = [Element("", False, False)]
         self.count: Counter[str] = Counter()
         self.flows, self.tables = [Flow()], []
+        self.rules: dict[str, dict[str, str]] = {}
+
+    def style(self, sheet: str) -> None:
+        """Take over the rules of a style element that show or hide elements by tag, class or id."""
+        for selectors, body in _RULE.findall(_ASIDE.sub("", sheet)):
+            if shown := {name.lower(): value.lower() for name, value in _SHOWN.findall(body)}:
+                for selector in map(str.strip, selectors.split(",")):
+                    if _SELECTOR.fullmatch(selector):
+                        self.rules[selector] = self.rules.get(selector, {}) | shown
+
+    def shown(self, tag: str, given: dict[str, str]) -> dict[str, str]:
+        """``display`` and ``visibility`` of an element, as far as they are set; the closest rule counts."""
+        found = {"display": "none"} if "hidden" in given else {}
+        if self.rules:
+            marks = ["." + c for c in given.get("class", "").split()] + (["#" + given["id"]] if given.get("id") else [])
+            for selector in (tag, *(way for mark in marks for way in (mark, tag + mark))):
+                found |= self.rules.get(selector, {})
+        if "style" in given:
+            found |= {name.lower(): value.lower() for name, value in _SHOWN.findall(given["style"])}
+        return found
 
     def text(self, text: str) -> None:
         if self.open[-1].tag == "head" and unescape(text).strip("\t\n\f\r "):
             self.pop()
         top = self.open[-1]
-        if not top.unseen and text:
+        if not top.unseen and not top.veiled and text:
             self.flows[-1].add(unescape(text) if "&" in text else text, top.kept)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -162,7 +216,10 @@ class Page:
             closed, within = IMPLIED[tag]
             self.close(closed, within | {"table"})
         above = self.open[-1]
-        unseen = above.unseen or tag in HIDDEN or "hidden" in given or bool(_UNSEEN.search(given.get("style", "")))
+        shown = self.shown(tag, given) if given or self.rules else {}
+        unseen = above.unseen or tag in HIDDEN or shown.get("display") == "none"
+        # What is not displayed takes its content along; what is invisible may hold visible elements.
+        veiled = shown["visibility"] in ("hidden", "collapse") if "visibility" in shown else above.veiled
         flow = self.flows[-1]
         if tag in VOID:
             if not unseen:
@@ -170,12 +227,14 @@ class Page:
                     flow.end_line(True)
                 elif tag == "hr":
                     flow.edge(1)
+                elif veiled:
+                    return
                 elif tag == "img" and given.get("alt"):
                     flow.add(unescape(given["alt"]))
                 elif tag == "input" and given.get("type", "").lower() in ("submit", "button", "reset"):
                     flow.add(unescape(given.get("value", "")))
             return
-        made = Element(tag, unseen, above.kept or tag in ("pre", "textarea", "xmp"))
+        made = Element(tag, unseen, above.kept or tag in ("pre", "textarea", "xmp"), veiled)
         self.open.append(made)
         self.count[tag] += 1
         if unseen:
@@ -197,9 +256,13 @@ class Page:
             self.tables.append(Table())
         elif tag == "tr" and self.tables:
             self.tables[-1].rows.append([])
+        elif tag in GROUPS and self.tables:
+            self.tables[-1].groups.add(len(self.tables[-1].rows))
         elif tag in CELLS and self.tables:
-            given_span = given.get("colspan", "")
-            made.span = min(1000, max(1, int(given_span))) if re.fullmatch(r"\d{1,9}", given_span) else 1
+            # The most that browsers take; no rows at all means all that are left of the group.
+            made.span, made.down = _count(given.get("colspan"), 1000), _count(given.get("rowspan"), 65_534)
+            if given.get("rowspan") == "0":
+                made.down = 65_534
             self.flows.append(Flow())
 
     def end(self, tag: str) -> None:
@@ -234,7 +297,7 @@ class Page:
             text = self.flows.pop().text()
             if not self.tables[-1].rows:
                 self.tables[-1].rows.append([])
-            self.tables[-1].rows[-1].append((text, gone.span))
+            self.tables[-1].rows[-1].append((text, gone.span, gone.down))
             return
         flow = self.flows[-1]
         if gone.tag == "table":
@@ -287,8 +350,8 @@ def visible_text(html: str | None) -> str:
             page.start(tag, m[3])
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, done)
-                page.text(html[done:end.start() if end else size])
-                done = end.start() if end else size
+                content, done = html[done:end.start() if end else size], end.start() if end else size
+                page.style(content) if tag == "style" else page.text(content)
     return page.finish()
 
 
@@ -298,8 +361,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -
     Paragraphs, headings, lists and tables are set apart by blank lines; list items carry
     a dash or their number, and the cells of a column start at one place.  Missing end
     tags are implied as browsers do.  Scripts, styles, the page's head and elements hidden
-    by attribute or inline style are left out.  Null and empty pages give an empty text;
-    repeated rows stay repeated and other columns are ignored.
+    by attribute, by inline style or by a style rule for one tag, class or id are left out.
+    Whole pages are read, however long.  Null and empty pages give an empty text;
+    repeated rows stay repeated and other columns are ignored.  An empty table gives none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

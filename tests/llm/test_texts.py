@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from html.parser import HTMLParser
 from urllib.parse import quote
 
 import numpy as np
@@ -44,6 +45,50 @@ def test_head_without_end_tag(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<a href=x'>link text</a> it's here", "link text it's here"), ("<a title='a > b' href=\"c>d\">e</a>", "e"), ('<a b="c>d</a>e', "de"),
+    ("<p style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</p>", "yes"),
+    ("<p style='display:none'>no <b style='display:inline; visibility:visible'>no</b></p>yes", "yes"),
+    ("<style>/* .a {} */ .x, p#y { display: none } @media print { b { display: none } }</style>"
+     "<i class='w x'>no</i><p id=y>no</p><p id=z>a <b>b</b></p><i class=x style='display:inline'>c</i>", "a b\n\nc")])
+def test_what_is_shown(page, text):
+    assert html_text.visible_text(page) == text
+
+
+def test_cells_over_several_rows():
+    page = ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td rowspan=9>e<tr><td colspan=2>f"
+            "<tbody><tr><td>g<td>h<td>i</table>")
+    assert html_text.visible_text(page) == "a  b  c\n   d  e\nf\ng  h  i"
+
+
+class Words(HTMLParser):
+    """The words of a page outside scripts, styles and its head, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.unseen, self.found = 0, []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.unseen += tag in ("head", "script", "style", "noscript", "template")
+
+    def handle_endtag(self, tag):
+        self.unseen -= tag in ("head", "script", "style", "noscript", "template")
+
+    def handle_data(self, data):
+        self.found += [] if self.unseen else data.split()
+
+
+def test_words_of_pages(spark, sf0001):
+    """A page without hidden elements shows exactly the letters that another parser sees."""
+    pages = [r.html for r in table(spark, sf0001, "pages").collect()]
+    plain = [p for p in pages if p and not re.search(r"hidden|display|visibility|<img|<input|<svg|<iframe", p)]
+    assert plain
+    for page in plain:
+        assert list(filter(str.isalpha, html_text.visible_text(page))) == list(filter(str.isalpha, "".join(Words(page).found)))
+
+
 def test_pages_table(spark, odd_docs, no_docs):
     pages = html_text.extract(odd_docs, "doc_id", "text")
     assert pages.columns == ["page_id", "text"] and pages.count() == len(ODD)
@@ -130,6 +175,20 @@ def test_secret_spans(text, spans):
     assert secret_scan.secrets(text) == spans
 
 
+@pytest.mark.parametrize("before", ["", "%E9", "%ff%fe"])
+def test_bad_bytes_hide_nothing(before):
+    text = before + "".join(f"%{ord(c):02x}" for c in ASSIGNED)
+    assert secret_scan.secrets(text) == [("assign", len(before), len(text))]
+    units = "\\ud83d" + "".join(f"\\u{ord(c):04x}" for c in ASSIGNED)
+    assert secret_scan.secrets(units) == [("assign", 6, len(units))]
+
+
+@pytest.mark.parametrize("form", ["\\x{:02x}", "\\u{{{:x}}}", "&#{};", "&#x{:x};"])
+def test_other_escapes(form):
+    text = "".join(form.format(ord(c)) for c in ASSIGNED)
+    assert secret_scan.secrets(f"é {text} z") == [("assign", 2, 2 + len(text))]
+
+
 def test_secrets_under_many_layers():
     packed = gzip.compress(zlib.compress(f"deep {KEY}".encode()))
     for _ in range(3):
