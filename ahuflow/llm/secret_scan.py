@@ -12,7 +12,6 @@ import string
 import zlib
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,13 +29,15 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+#: Runs of escaped bytes and UTF-16 units, and single characters by number.
+_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+"
+                     r"|\\u\{(?P<brace>[0-9A-Fa-f]{1,6})\}|&#(?:(?P<ten>[0-9]{1,7})|[xX](?P<six>[0-9A-Fa-f]{1,6}));?")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 over several lines, indented or not; the last line may be short.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]{16,}+)*+"
                       r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)?+={0,2}")
 #: What the start of an encoded stretch at the end of a text looks like from behind.
-_UNFINISHED = re.compile(r"(?:[A-Za-z0-9+/=_%\\-]++|\0(?!\0)|[ \t]*+\n\r?[ \t]*+)*+")
+_UNFINISHED = re.compile(r"(?:[A-Za-z0-9+/=_%\\{}&#;-]++|\0(?!\0)|[ \t]*+\n\r?[ \t]*+)*+")
 _UTF16 = re.compile(r"(?:[\x01-\x7f]\0){6,}")
 _PRINTABLE = string.printable.encode() + b"\0"
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
@@ -56,25 +57,32 @@ def open_secrets(text: str) -> list[Span]:
 
 
 def _unescape(text: str) -> tuple[str, list[int]] | None:
-    """The text without URL and Unicode escapes, and where each character and the end came from."""
+    """The text without URL, Unicode and character escapes, and where each character and the end came from.
+
+    A byte or unit that is no text becomes one character of its own, so it hides nothing around it.
+    """
     parts, origin, done = [], [], 0
     for m in _ESCAPE.finditer(text):
-        raw = m[0]
-        try:
-            if raw[0] == "%":
-                plain = unquote_to_bytes(raw).decode()
-            else:
-                units = b"".join(int(u, 16).to_bytes(2, "little") for u in raw.split("\\u")[1:])
-                plain = units.decode("utf-16-le")
-        except UnicodeDecodeError:
-            continue
+        raw, number = m[0], m["brace"] or m["six"]
+        if number or m["ten"]:
+            code = int(number, 16) if number else int(m["ten"])
+            if code > 0x10FFFF:
+                continue
+            plain, widths = chr(code), [len(raw)]
+        elif raw.startswith("\\u"):
+            units = b"".join(int(u, 16).to_bytes(2, "little") for u in raw.split("\\u")[1:])
+            plain = units.decode("utf-16-le", "surrogatepass")
+            widths = [6 * (1 + (ord(c) > 0xFFFF)) for c in plain]
+        else:
+            size = 3 if raw[0] == "%" else 4
+            plain = bytes.fromhex(raw.replace("%", "").replace("\\x", "")).decode("utf-8", "surrogateescape")
+            widths = [size * len(c.encode("utf-8", "surrogateescape")) for c in plain]
         parts += [text[done:m.start()], plain]
         origin += range(done, m.start())
-        # A character takes three places for each byte of UTF-8, or six for each unit of UTF-16.
         at = m.start()
-        for c in plain:
+        for width in widths:
             origin.append(at)
-            at += 3 * len(c.encode()) if raw[0] == "%" else 6 * (1 + (ord(c) > 0xFFFF))
+            at += width
         done = m.end()
     if not parts:
         return None
@@ -247,7 +255,7 @@ def secrets(text: str | None) -> list[Span]:
         met.add(mark)
 
         found.update((kind, *outer(a, b, origin, whole)) for kind, a, b in open_secrets(layer))
-        plain = _unescape(layer) if "%" in layer or "\\u" in layer else None
+        plain = _unescape(layer) if any(mark in layer for mark in ("%", "\\u", "\\x", "&#")) else None
         if plain:
             work.append(iter([(plain[0], None if whole else [origin[i] for i in plain[1]] if origin else plain[1], whole)]))
         work.append(inner(layer, origin, whole))
@@ -262,8 +270,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """``(doc_id, open, spans)`` for every row: arrays of ``(kind, start, end)`` in code points.
 
     ``open`` holds the secrets in the text as it is, ``spans`` also those under encodings.
-    Null and empty texts have none; repeated rows stay repeated and other columns are
-    ignored.
+    Whole texts are read, however long.  Null and empty texts have none; repeated rows stay
+    repeated, other columns are ignored and an empty table gives an empty result.
     """
     fields = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
