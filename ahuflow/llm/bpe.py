@@ -16,8 +16,10 @@ from ahuflow.llm.whitespace import SPACE
 
 #: How text is split before its bytes are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Longest part of a text that is encoded at once, in characters.
-LEAF = 1 << 15
+#: Longest part of a text that is encoded on its own, in characters; longer texts are halved.
+LEAF = 1 << 8
+#: Longest stretch that the library splits; its splitting fails on very long white space.
+SPLIT = 1 << 15
 
 
 class TreeCodec:
@@ -65,11 +67,10 @@ class TreeCodec:
         return self._encoding("(?s:.+)")
 
     def _at_once(self, text: str) -> list[int]:
-        if len(text) <= LEAF:
+        if len(text) <= SPLIT:
             return self.split.encode_ordinary(text)
         import regex
 
-        # A match of any length; the library's own splitting fails on very long white space.
         return [i for m in regex.finditer(PATTERN, text) for i in self.whole.encode_ordinary(m[0])]
 
     def _left_window(self, text: str) -> int:
@@ -120,8 +121,9 @@ def codec(ranks_file: str) -> TreeCodec:
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)`` for every row: the text's token ids, without special tokens.
 
-    A null text gives no ids, like an empty one.  Rows keep their place, repeated ones
-    too, and other columns are ignored.
+    Texts of any length are encoded whole, part by part.  A null text gives no ids, like an
+    empty one.  Rows keep their place, repeated ones too, other columns are ignored and an
+    empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec(ranks_file))
 
