@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ def grams(text: str | None) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """A weight for each hashed n-gram; most are zero."""
+    """A weight for each hashed n-gram; those that tell nothing have none."""
 
     bias: float
     weights: np.ndarray
@@ -50,42 +51,52 @@ def _present(text: str | None, last: np.ndarray) -> np.ndarray:
     return own[last[own] == places]
 
 
-def _solve(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 12) -> np.ndarray:
-    """Logistic regression with a squared penalty by Newton steps; the last weight is the bias."""
-    x = np.concatenate([x, np.ones((len(x), 1), np.float32)], axis=1)
-    w = np.zeros(x.shape[1])
-    ridge = np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30).astype(np.float64)))
-        slope = x.T @ (p - y).astype(np.float32) + ridge * w
-        curve = np.zeros((x.shape[1],) * 2)
-        for at in range(0, len(x), 4096):
-            part = x[at:at + 4096]
-            curve += part.T @ (part * (p * (1 - p))[at:at + 4096, None].astype(np.float32))
-        step = np.linalg.solve(curve + np.diag(ridge + 1e-9), slope)
-        w -= step
-        if np.abs(step).max() < 1e-4:
+def solve(found: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, penalty: float, rounds: int = 20) -> np.ndarray:
+    """Logistic regression with a squared penalty over every n-gram's ratio, where a text has it.
+
+    One text's dual variable after another is set to its best value, which needs no more
+    memory than the weights.  The last weight is the bias.
+    """
+    w, dual = np.zeros(len(ratio), np.float32), np.zeros(len(found))
+    sizes = [float(np.square(ratio[own], dtype=np.float64).sum()) / penalty for own in found]
+    order = np.random.default_rng(0)
+    for _ in range(rounds):
+        moved = 0.0
+        for i in order.permutation(len(found)):
+            own, sign = found[i], 1 if toxic[i] else -1
+            part = ratio[own]
+            margin = sign * float(w[own] @ part)
+            lo, hi = 0.0, 1.0
+            for _ in range(24):
+                mid = (lo + hi) / 2
+                lo, hi = (mid, hi) if mid < 1 / (1 + exp(min(500, margin + (mid - dual[i]) * sizes[i]))) else (lo, mid)
+            step, dual[i] = lo - dual[i], lo
+            w[own] += np.float32(sign * step / penalty) * part
+            moved = max(moved, abs(step))
+        if moved < 1e-4:
             break
-    return w
+    return w * ratio
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_rows: int = 20_000, features: int = 1024, penalty: float = 1.0) -> ToxicityModel:
+        max_rows: int = 20_000, shard_rows: int = 5_000, penalty: float = 1.0, errors: float = 3.0) -> ToxicityModel:
     """Train on the texts of labelled documents.
 
     At most ``max_rows`` labels are used, those whose ids hash lowest.  Every n-gram's
-    presence in toxic and other texts gives its naive Bayes log-count ratio; the
-    ``features`` n-grams whose presence differs most clearly between the classes are kept,
-    scaled by that ratio and weighed by logistic regression.  Null labels are left out, of
-    repeated labels the highest counts, and null texts are empty.  Without rows of both
-    classes the model returns one smoothed share for every text.
+    presence in toxic and other texts gives its naive Bayes log-count ratio, brought
+    ``errors`` standard errors nearer to zero, so that chance differences count nothing and
+    clear ones keep most of their ratio.  Every n-gram with a ratio left is weighed by
+    logistic regression: each of several shards of about ``shard_rows`` texts is solved in a
+    task of its own, and their weights are averaged.  Null labels are left out, of repeated labels the highest counts, of texts
+    that repeat an id one is read, and null texts are empty.  Without rows of both classes
+    the model returns one smoothed share for every text.
     """
     chosen = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")) \
         .where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-                  .join(F.broadcast(chosen), "doc_id").select("label", "text").repartition(12), "labelled-texts")
+                  .join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.first("label").alias("label"), F.min("text").alias("text"))
+                  .repartition(12), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, last = np.zeros((2, 1 << BITS), np.int64), np.zeros(1 << BITS, np.int32)
@@ -98,35 +109,41 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     toxic, total = rows.agg(F.coalesce(F.sum(F.when(F.col("label") > 0, 1).otherwise(0)), F.lit(0)), F.count("*")).first()
     clean = total - toxic
-    weights = np.zeros(1 << BITS, np.float32)
     if not toxic or not clean:
-        return ToxicityModel(float(np.log((toxic + 0.5) / (clean + 1.5))), weights)
-    share = (F.col("clean") + F.col("toxic") + 1) / (total + 2)
-    gap = F.col("toxic") / toxic - F.col("clean") / clean
-    ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
-    kept = rows.mapInArrow(count, "gram long, clean long, toxic long").groupBy("gram") \
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 2") \
-        .select("gram", ratio.alias("ratio"), F.abs(gap / F.sqrt(share * (1 - share))).alias("clear")) \
-        .orderBy(F.desc("clear"), "gram").limit(features).toPandas()
-    if kept.empty:
-        return ToxicityModel(float(np.log((toxic + 0.5) / (clean + 1.5))), weights)
-    column = np.full(1 << BITS, -1, np.int32)
-    column[kept["gram"]] = np.arange(len(kept))
+        return ToxicityModel(float(np.log((toxic + 0.5) / (clean + 1.5))), np.zeros(1 << BITS, np.float32))
+    raw = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    ratio_left = F.signum(raw) * F.greatest(F.abs(raw) - errors * error, F.lit(0.0))
+    known = rows.select("label", "text").mapInArrow(count, "gram long, clean long, toxic long").groupBy("gram") \
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")) \
+        .select(F.col("gram").cast("int").alias("gram"), ratio_left.cast("float").alias("ratio")) \
+        .where("ratio <> 0").toPandas()
+    # One more feature, which every text has, for the bias.
+    ratio = np.zeros((1 << BITS) + 1, np.float32)
+    ratio[known["gram"]], ratio[-1] = known["ratio"], 1
+    shared = docs.sparkSession.sparkContext.broadcast(ratio)
+    shards = -(-total // shard_rows)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros(1 << BITS, np.int32)
         for batch in batches:
-            labels_, texts = (c.to_pylist() for c in batch.columns)
-            found = [np.unique(own[own >= 0]).astype("<i4").tobytes() for own in (column[grams(t)] for t in texts)]
-            yield pa.RecordBatch.from_arrays([pa.array(labels_, pa.int32()), pa.array(found, pa.binary())], ["label", "found"])
-
-    table = rows.mapInArrow(describe, "label int, found binary").toPandas()
-    x = np.zeros((len(table), len(kept)), np.float32)
-    for i, found in enumerate(table["found"]):
-        x[i, np.frombuffer(found, "<i4")] = 1
-    x *= kept["ratio"].to_numpy(np.float32)
-    solved = _solve(x, (table["label"] > 0).to_numpy(float), penalty)
-    weights[kept["gram"]] = solved[:-1] * kept["ratio"]
-    return ToxicityModel(float(solved[-1]), weights)
+            present = (_present(text, last) for text in batch.column(2).to_pylist())
+            found = [own[shared.value[own] != 0].astype("<i4").tobytes() for own in present]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["shard", "label", "found"])
+
+    def train(shard: pd.DataFrame) -> pd.DataFrame:
+        found = [np.append(np.frombuffer(own, "<i4"), np.int32(1 << BITS)) for own in shard["found"]]
+        solved = solve(found, shard["label"].to_numpy() > 0, shared.value, penalty)
+        used = np.flatnonzero(solved)
+        return pd.DataFrame({"gram": used.astype(np.int32), "weight": solved[used]})
+
+    mean = rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), "label", "text") \
+        .mapInArrow(describe, "shard long, label int, found binary").groupBy("shard") \
+        .applyInPandas(train, "gram int, weight float").groupBy("gram") \
+        .agg((F.sum("weight") / shards).cast("float").alias("weight")).toPandas()
+    solved = np.zeros(len(ratio), np.float32)
+    solved[mean["gram"]] = mean["weight"]
+    return ToxicityModel(float(solved[-1]), solved[:-1])
 
 
 def scored(text: Column | str, model: ToxicityModel) -> Column:
