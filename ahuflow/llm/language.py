@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of a text that are parsed on their own, so many stretches are parsed side by side.
@@ -100,6 +98,8 @@ class LanguageModel:
         stretches, sizes, owner = raw.reshape(-1, STRETCH)[order], sizes[order], owner[order]
         names = [*self.automata]
         rates = np.stack([np.bincount(owner, phrases(stretches, sizes, *self.automata[n]), len(texts)) for n in names])
+        # A phrase is a place in the sample, so it costs the logarithm of the sample's length.
+        rates *= np.log2([[1 + len(self.samples[n])] for n in names])
         best = rates.argmin(axis=0)
         lowest, second = np.sort(np.concatenate([rates, np.full((1, len(texts)), np.inf)]), axis=0)[:2]
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -116,47 +116,44 @@ def clean(text: str) -> bytes:
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTERS).split())
 
 
-def _samples(rows: dict[str, list[set[bytes]]], sample_bytes: int) -> dict[str, bytes]:
-    """Join each language's own sentences, an equal share of every row.
-
-    Sentences that rows of several languages have, such as licences and other set phrases,
-    tell nothing about a language and would favour the one whose sample had them.
-    """
-    seen = Counter(sentence for texts in rows.values() for sentence in set().union(*texts))
-    found = {}
-    for lang, texts in rows.items():
-        share, parts = sample_bytes // len(texts), []
-        for sentences in texts:
-            parts.append(b" ".join(sorted(x for x in sentences if seen[x] == 1))[:share])
-        found[lang] = b" ".join(parts)
-    return {lang: text for lang, text in found.items() if text.strip()}
-
-
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 256,
         sample_bytes: int = 65_536) -> LanguageModel:
     """Choose sample texts for each language that ``docs`` names.
 
-    Up to ``rows_per_language`` rows of each language are read, spread evenly by the hash
-    of their ids, and give ``sample_bytes`` in equal shares.  Rows without a language, an id or a
-    letter teach nothing.
+    Up to ``rows_per_language`` documents of each language are read, spread evenly by the
+    hash of their ids, and give ``sample_bytes`` in equal shares of whole sentences, also
+    chosen by hash.  Sentences of several languages, such as licences and other set
+    phrases, tell nothing about a language and are left out.  Rows without a language, an
+    id or a letter teach nothing.
     """
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
-        .where("doc_id is not null and lang is not null and text is not null")
+        .where("doc_id is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
     mixed = F.xxhash64("doc_id")
     chosen = known.groupBy("lang", F.pmod(mixed, F.lit(rows_per_language)).alias("slot")) \
         .agg(F.min_by("doc_id", mixed).alias("doc_id")).select("lang", "doc_id")
-    rows: dict[str, list[set[bytes]]] = {}
-    for lang, text in known.join(F.broadcast(chosen), ["lang", "doc_id"]).where(F.col("text").rlike(r"\p{L}")) \
-            .orderBy("lang", mixed, "text").select("lang", "text").toLocalIterator():
-        rows.setdefault(lang, []).append({clean(x) for x in re.split(r"[.!?|\n]+", text)} - {b""})
-    return LanguageModel(_samples(rows, sample_bytes))
+    sentence = F.trim(F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{M}]+", " "))
+    sentences = known.join(F.broadcast(chosen), ["lang", "doc_id"]) \
+        .select("lang", "doc_id", F.explode(F.split("text", r"[.!?|\n]+")).alias("sentence")) \
+        .select("lang", "doc_id", sentence.alias("sentence")).where("sentence <> ''").distinct()
+    own = sentences.groupBy("sentence").agg(F.min("lang").alias("lang"), F.max("lang").alias("last"), F.collect_set("doc_id").alias("ids")) \
+        .where("lang = last").select("lang", "sentence", F.explode("ids").alias("doc_id"))
+    share = F.floor(F.lit(sample_bytes) / F.count_distinct("doc_id"))
+    shares = chosen.groupBy("lang").agg(share.alias("share"))
+    order = Window.partitionBy("lang", "doc_id").orderBy(F.xxhash64("sentence"), "sentence")
+    before = F.sum(F.octet_length("sentence") + 1).over(order) - F.octet_length("sentence") - 1
+    taken = own.withColumn("before", before).join(F.broadcast(shares), "lang").where("before < share") \
+        .select("lang", "doc_id", F.expr("left(sentence, int(share - before))").alias("sentence"))
+    samples: dict[str, list[bytes]] = {}
+    for lang, text in taken.orderBy("lang", mixed, F.xxhash64("sentence"), "sentence").select("lang", "sentence").collect():
+        samples.setdefault(lang, []).append(clean(text))
+    return LanguageModel({lang: b" ".join(texts) for lang, texts in samples.items()})
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row.
 
     The whole text is parsed into longest matches with each language's sample; the
-    language that needs the fewest phrases for it wins, ties going to the first name in
+    language whose phrases cost the fewest bits wins, ties going to the first name in
     order.  Null texts and texts without a letter are ``und`` with score 0, and so is
     every text if the model knows no language.  Other columns are ignored.
     """
