@@ -316,6 +316,23 @@ def test_surrogates(spark, odd_docs, no_docs):
     assert surrogates.pseudonymize(no_docs, "k").count() == 0
 
 
+def test_persons_of_a_text(spark):
+    # The persons and numbers are made up for this test.
+    texts = ["Mr John Smith met Mr Smith. Later Smith left, and J. Smith's dog too.", "Dr. J. Smith and Dr Ada Stone; Mrs Stone, Ada Stone, Smithers.",
+             "Mr John Paul Jones came. Jones sat. Mr Smith Mr Stone", "order 0123456789, ISBN 978-0-306-40615-7, ISBN 0306406152 and 650 123 456 units by Ms Lee",
+             "Frau Anna von der Tann. TANN Tann"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in surrogates.pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    given, last = re.fullmatch(r"Mr (\w+) (\w+) met .*", new[0]).groups()
+    assert given != "John" and last != "Smith"
+    assert new[0] == f"Mr {given} {last} met Mr {last}. Later {last} left, and {given[0]}. {last}'s dog too."
+    _, ada, stone = re.fullmatch(r"Dr\. \w\. (\w+) and Dr (\w+) (\w+);.*", new[1]).groups()
+    assert ada in surrogates.GIVEN["latin"]["f"] and new[1].endswith(f"; Mrs {stone}, {ada} {stone}, Smithers.")
+    assert re.fullmatch(r"Mr \w+ (\w+) came\. \1 sat\. Mr \w+ Mr \w+", new[2]) and not re.search("John|Paul|Jones|Smith|Stone", new[2])
+    assert new[3][:-3] in texts[3] or new[3].rsplit(" ", 1)[0] == texts[3].rsplit(" ", 1)[0]
+    assert re.fullmatch(r"Frau (\w+) (\w+)\. TANN \2", new[4]) and "Anna" not in new[4]
+
+
 def test_phone_numbers_of_several_countries(spark):
     # The numbers are made up for this test.
     numbers = ["+44 20 7946 0958", "0044 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+49 30 1234567", "+351 21 123 4567",
