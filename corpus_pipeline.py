@@ -13,10 +13,15 @@ from ahuflow.llm import bpe, decontaminate, jobs, simhash, surrogates, toxicity
 from ahuflow.llm.tables import stored, table
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``rejected``; rows without an id stay."""
-    gone = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(gone, docs.doc_id == gone.rejected_id, "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as pairs of a row number and the whole row, so that rows of one id or none are told apart."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")), "numbered")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``rejected``."""
+    gone = stored(rejected.toDF("rejected_row").distinct(), "rejected")
+    return rows.join(gone, rows.row == gone.rejected_row, "left_anti").select("whole.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,17 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id from each group of near copies.
-
-    Rows that repeat one id are one document and stay or go together.
-    """
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    return without(docs, groups.where("doc_id <> component_id"))
+    """The first row from each group of near copies, repeated rows included."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select("row", "whole.text"), id_col="row", words=3, distance=3)
+    return without(rows, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return without(docs, decontaminate.contaminated(docs, table(spark, folder, "benchmark")))
+    rows = numbered(docs)
+    found = decontaminate.contaminated(rows.select("row", "whole.text"), table(spark, folder, "benchmark"), id_col="row")
+    return without(rows, found.select("doc_id"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -103,5 +103,13 @@ def test_pipeline_stages_on_odd_rows(spark, sf001, tokenizers):
     rows = [(i, t, "en", s, 1) for i, t, s in ODD]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, docs, sf001).count() in (len(rows), len(rows) - 3)
+        assert stage(spark, docs, sf001).count() in (len(rows), len(rows) - 4)
         assert stage(spark, docs.where("false"), sf001).count() == 0
+
+
+def test_rows_of_one_id_are_told_apart(spark, sf001):
+    copy = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, copy), (2, copy), (2, "another text of its own " * 9), (None, copy), (None, "a text without an id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
