@@ -58,6 +58,15 @@ class CapFilters:
         return np.concatenate(found, axis=1)
 
 
+def codes_for(filters: float) -> int:
+    """How many codes keep missed links rare.
+
+    The more filters a code has, the fewer of them a close pair shares, so each tenfold
+    number of filters beyond a third of a million needs four more codes.
+    """
+    return 8 + math.ceil(4 * max(0.0, math.log10(filters) - 5.5))
+
+
 def _unit(flat: np.ndarray, rows: int) -> np.ndarray:
     x = flat.reshape(rows, -1).astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
@@ -148,13 +157,13 @@ def _links_in_filter(cosine: float, kind: str):
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
-                    codes: int = 8, caps: int = 3, rows_per_filter: int = 256, seed: int = 7) -> DataFrame:
+                    codes: int | None = None, caps: int = 3, rows_per_filter: int = 256, seed: int = 7) -> DataFrame:
     """One row per vector: ``(vec_id, n_links, component_id, kept)``.
 
     Vectors link when their cosine is ``cosine`` or more, in double precision.  Each
     passes ``caps`` filters of each of ``codes`` random codes, and vectors that share a
-    filter are compared.  At a cosine of 0.95 a pair shares about half of its 24 filters,
-    so a missed link is rarer than one in ten thousand.  The number of filters follows the
+    filter are compared.  Without ``codes`` their number follows that of the filters, so that
+    at a cosine of 0.95 a missed link is rarer than one in ten thousand at any size.  The number of filters follows the
     number of rows, which keeps about ``rows_per_filter`` in each and the work in
     proportion to the input.  Equal vectors are one class from the start, a link is
     counted in the first filter that shows it, and only counts and components leave a
@@ -176,7 +185,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                      .withColumn("node", F.monotonically_increasing_id()), "vector-classes")
     filters = max(1, classes.count()) * caps / rows_per_filter
     kind = "<f4" if dict(classes.dtypes)["embedding"] == "array<float>" else "<f8"
-    tiles = _tiled(stored(_filtered(classes, filters, codes, caps, seed, kind), "filters"))
+    tiles = _tiled(stored(_filtered(classes, filters, codes or codes_for(filters), caps, seed, kind), "filters"))
     found = stored(tiles.groupBy("dim", "filter", "low", "high").applyInArrow(
         _links_in_filter(cosine, kind), "node long, links long, mate long"), "links")
     labels = smallest_members(classes.select("node", "first_id"), found.select(F.col("node").alias("a"),

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from ahuflow.llm import simhash, vectors
@@ -88,6 +89,21 @@ def test_near_vectors(spark, monkeypatch):
     assert vectors.near_duplicates(frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("rows", [10**6, 10**9])
+def test_few_links_are_missed_at_any_size(rows):
+    """Pairs of cosine 0.95, with as many filters as that many vectors have."""
+    rng, count = np.random.default_rng(3), 20_000
+    a, b = rng.standard_normal((2, count, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    filters = rows * 3 / 256
+    cap = vectors.CapFilters(64, filters, vectors.codes_for(filters), 3, 7)
+    x, y = (cap.passed(v).reshape(count, -1, 3, 1) for v in (a, b))
+    met = (x == y.swapaxes(2, 3)).any(axis=(1, 2, 3))
+    assert (~met).sum() <= 2
+
+
 def test_pipeline_stages(spark, sf001, tokenizers):
     docs = table(spark, sf001, "documents")
     ids = {r.doc_id for r in docs.select("doc_id").collect()}
