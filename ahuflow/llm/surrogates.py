@@ -63,7 +63,8 @@ _TITLE = rf"(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? "
 _WORD = rf"(?!{_TITLE})\p{{Lu}}(?=[\p{{L}}'-])\p{{L}}*+(?:['-]\p{{L}}{{2,}}+)*+"
 #: A title, up to three given names or initials, and the surname with what may stand before it.
 _NAME = (rf"(?<!\p{{L}}){_TITLE}(?:\p{{Lu}}\. ?|{_WORD} ){{0,3}}(?:(?:v[ao]n|de[lnrs]?|la|di|da|zu) )*+{_WORD}")
-PATTERN = "|".join((_EMAIL, _IP, _ABROAD, _CARD, _PHONE, _HOME, _NAME))
+#: One look at the next character rules out all kinds of numbers, or names, at most places of a text.
+PATTERN = rf"{_EMAIL}|(?=[0-9+(])(?:{_IP}|{_ABROAD}|{_CARD}|{_PHONE}|{_HOME})|(?=[{''.join(sorted({t[0] for g in TITLES.values() for t in g.split('|')}))}]){_NAME}"
 
 
 def _kind(found: Column) -> Column:
