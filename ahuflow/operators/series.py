@@ -60,10 +60,12 @@ def dedupe_minutes(df: DataFrame, keys, minute: str, order) -> DataFrame:
     """Keep one row per ``(keys, minute)``: the first by ``order``.
 
     The window is partitioned by the series key and the minute, so a partition holds only
-    the readings of one minute and exchanges stay balanced however long a series is.
+    the readings of one minute and exchanges stay balanced however long a series is.  Rows are
+    dealt to partitions before anything is sorted: a task that reads a file would otherwise
+    sort all that it reads, which takes several times the size of the file in memory.
     """
     w = Window.partitionBy(*keys, minute).orderBy(*_cols(order))
-    return df.withColumn("_dup_rank", F.row_number().over(w)).where("_dup_rank = 1").drop("_dup_rank")
+    return df.repartition(*keys, minute).withColumn("_dup_rank", F.row_number().over(w)).where("_dup_rank = 1").drop("_dup_rank")
 
 
 def day_bucket(ts: str) -> dict:

@@ -24,7 +24,7 @@ def align_nearest_control(spark: SparkSession, base_dir: str, tolerance_seconds:
         "asset_id", "ts", "control_id", nan_to_null("cdu").alias("cdu"), nan_to_null("fan").alias("fan"))
     reach = tolerance_seconds * SECOND
     # At equal distance the earlier control wins.
-    near = match_in_time(readings, controls, ["asset_id"], ["reading_id"], "control_id", ["cdu", "fan"], reach, reach,
+    near = match_in_time(readings, controls, ["asset_id"], "control_id", ["cdu", "fan"], reach, reach,
                          lambda offset: [F.abs(offset), offset])
     return near.select("reading_id", "asset_id", "ts", "event.control_id", F.col("event.offset").alias("offset_us"), "event.cdu", "event.fan")
 
@@ -43,7 +43,7 @@ def control_step_response(spark: SparkSession, base_dir: str) -> DataFrame:
         "asset_id", "ts", "reading_id", round_minute("ts").alias("minute"), response_delta("oat", "sat").alias("drop"))
     minutes = (dedupe_minutes(sensors, ["asset_id"], "minute", ["ts", "reading_id"]).where("drop IS NOT NULL")
                .select("asset_id", F.col("minute").alias("ts"), "drop"))
-    last = match_in_time(minutes, switches, ["asset_id"], ["asset_id", "ts"], "newest", ["from_level", "to_level"],
+    last = match_in_time(minutes, switches, ["asset_id"], "newest", ["from_level", "to_level"],
                          HOLD_MINUTES * 60 * SECOND - 1, 0, lambda offset: [-offset]).where("event IS NOT NULL")
     return (last.groupBy("event.from_level", "event.to_level", F.floor(-F.col("event.offset") / F.lit(60 * SECOND)).cast("int").alias("minute"))
             .agg(F.count("*").alias("n"), F.avg("drop").alias("mean_drop")))
