@@ -134,13 +134,16 @@ def fit_field_ranges(labelled: DataFrame) -> FieldRanges:
 
 def prepare_field(sensors: DataFrame, controls: DataFrame, sheet: str, ranges: FieldRanges | None = None,
                   first_day: str = STUDY_FIRST_DAY, last_day: str = STUDY_LAST_DAY, keep_helpers: bool = False,
-                  extra=()):
+                  extra=(), store=None):
     """The scaled, labelled and split field table of one control sheet.
 
     With ``ranges=None`` the ranges are fitted on the labelled rows in a pass of their own.
+    Labelling reads the aligned rows twice; ``store``, a function that writes a frame and
+    returns it read back, has them computed once.
     Returns ``(table, ranges)``.
     """
-    labelled = labelled_field(aligned_field(sensors, controls, sheet, first_day, last_day, extra))
+    aligned = aligned_field(sensors, controls, sheet, first_day, last_day, extra)
+    labelled = labelled_field(store(aligned) if store else aligned)
     if ranges is None:
         ranges = fit_field_ranges(labelled)
     out = scale_field(labelled, ranges)

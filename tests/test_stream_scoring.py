@@ -57,3 +57,24 @@ def test_every_batch_equals_the_whole(spark):
     assert log.count() < 2 * sizes[-1] < sum(sizes)
     handle(spark.createDataFrame([], SENSOR_LOG), 5)
     assert scoring.scored_table(spark, out).count() == sizes[-1]
+
+
+def test_a_batch_prepares_only_control_rows_that_it_can_need(spark, monkeypatch):
+    start = dt.datetime(2021, 8, 1)
+    minutes = [start + dt.timedelta(minutes=i) for i in range(200)]
+    controls = spark.createDataFrame([(i, 1, "origin", ts, 1.0, 2.0) for i, ts in enumerate(minutes)],
+                                     "control_id long, asset_id long, sheet string, ts timestamp_ntz, cdu double, fan double")
+    ranges = FieldRanges(Ranges({c: (0.0, 100.0) for c in ("cdu", "fan", "oat", "oah")}), Ranges({"sat": (0.0, 100.0)}))
+    net = Network("n", [Layer(np.array([[0.1], [0.2], [0.3], [0.4]]), np.array([0.05]), "linear")])
+    prepared, original = [], scoring.score_rows
+
+    def noted(sensors, acts, *others):
+        prepared.append(sorted(r.ts for r in acts.select("ts").collect()))
+        return original(sensors, acts, *others)
+
+    monkeypatch.setattr(scoring, "score_rows", noted)
+    handle = scoring.batch_handler(fresh_dir(spark, "scores"), controls, net, ranges)
+    for number, (lo, hi) in enumerate([(0, 60), (60, 100)]):
+        handle(spark.createDataFrame([(i, 1, 1, minutes[i], 25.0, 60.0, 15.0, minutes[i], "f") for i in range(lo, hi)], SENSOR_LOG), number)
+    # Of the first 60 rows 50 have a label; the tenth of them from the end is row 40.
+    assert prepared == [minutes[:60], minutes[40:100]]
